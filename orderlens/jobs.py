@@ -9,9 +9,17 @@ Nothing runs until an action is called on the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlens.functions.text import decode_utf8
+from orderlens.operators import evaluation as ev
 from orderlens.operators import extraction as ex
+from orderlens.operators import listing as ls
+from orderlens.operators import summaries as sm
+from orderlens.plans import scoring as ev_jobs
 from orderlens.sources import order_files as of
+from orderlens.sources import records as rec
+from orderlens.sources import truth as truth_source
 from orderlens.sources.tables import load_table
 
 
@@ -82,3 +90,186 @@ def extract_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return order_line_rows(spark, folder).select(*ex.ORDER_LINE_COLUMNS)
+
+
+# --- summaries -----------------------------------------------------------
+
+
+def item_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.item_summary(order_line_rows(spark, folder))
+
+
+def item_demand_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.item_demand_by_account(order_line_rows(spark, folder))
+
+
+def delivery_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.delivery_schedule(order_line_rows(spark, folder))
+
+
+def monthly_item_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.monthly_item_demand(order_line_rows(spark, folder))
+
+
+def item_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.item_name_variants(order_line_rows(spark, folder))
+
+
+def customer_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.customer_order_totals(order_rows(spark, folder))
+
+
+def approx_distinct_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.approx_distinct_sources(order_line_rows(spark, folder))
+
+
+def delivery_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.delivery_lead_times(order_rows(spark, folder))
+
+
+def unparsed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    docs = ex.with_mentions(of.documents(_files(spark, folder)), None)
+    return sm.unparsed_documents(ex.orders(docs))
+
+
+def po_number_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.po_number_conflicts(order_rows(spark, folder))
+
+
+def deduplicated_item_summary(spark: SparkSession, folder: str) -> DataFrame:
+    docs = of.documents(_files(spark, folder))
+    firsts = ls.first_copies(docs)
+    lines = order_line_rows(spark, folder).join(firsts, "file_id", "left_semi")
+    return sm.item_summary(lines)
+
+
+def normalize_records(spark: SparkSession, folder: str) -> DataFrame:
+    return rec.normalize_records(load_table(spark, folder, "po_records"))
+
+
+def record_line_item_rows(spark: SparkSession, folder: str) -> DataFrame:
+    records = rec.normalize_records(load_table(spark, folder, "po_records"))
+    docs = records.select("rec_index", "source", F.col("document_content").alias("text"))
+    items = ex.order_items(docs).select(
+        "rec_index", "source", F.posexplode("line_items").alias("pos", "it")
+    )
+    return items.select(
+        "rec_index",
+        "source",
+        (F.col("pos") + 1).cast("int").alias("line_pos"),
+        "it.quantity",
+        "it.item_name",
+        "it.item_code",
+    )
+
+
+def record_line_items(spark: SparkSession, folder: str) -> DataFrame:
+    return record_line_item_rows(spark, folder)
+
+
+def record_item_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.item_summary(record_line_item_rows(spark, folder), source="source")
+
+
+# --- listing checks ------------------------------------------------------
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ls.redelivered_files(_files(spark, folder))
+
+
+def late_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ls.late_files(_files(spark, folder))
+
+
+def exact_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return ls.exact_duplicate_texts(of.documents(_files(spark, folder)))
+
+
+def name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return ls.name_conflicts(of.documents(_files(spark, folder)))
+
+
+def validate_entity_spans(spark: SparkSession, folder: str) -> DataFrame:
+    files = _files(spark, folder).dropDuplicates(["file_id"])
+    texts = files.select("file_id", decode_utf8(F.col("content")).alias("text"))
+    return ls.validate_entity_spans(_spans(spark, folder), texts)
+
+
+def validate_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return ls.validate_labels(load_table(spark, folder, "po_labels"))
+
+
+def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return ev_jobs.label_coverage(
+        _files(spark, folder),
+        load_table(spark, folder, "po_labels"),
+        load_table(spark, folder, "po_predictions"),
+    )
+
+
+# --- evaluation ----------------------------------------------------------
+
+
+def _scoring(spark: SparkSession, folder: str) -> ev_jobs.Scoring:
+    return ev_jobs.Scoring.from_tables(
+        _files(spark, folder),
+        load_table(spark, folder, "po_labels"),
+        load_table(spark, folder, "po_predictions"),
+    )
+
+
+def read_truth(spark: SparkSession, folder: str) -> DataFrame:
+    return truth_source.read_truth(load_table(spark, folder, "po_labels"))
+
+
+def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return _scoring(spark, folder).labelled
+
+
+def aligned_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return _scoring(spark, folder).aligned.select(*ev.ALIGNED_COLUMNS)
+
+
+def field_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    return _scoring(spark, folder).field_verdicts
+
+
+def item_count_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    return _scoring(spark, folder).item_count_verdicts
+
+
+def last_item_per_code(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.last_item_per_code(load_table(spark, folder, "po_predictions"))
+
+
+def item_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return _scoring(spark, folder).item_matches
+
+
+def extra_items(spark: SparkSession, folder: str) -> DataFrame:
+    return _scoring(spark, folder).extra_items
+
+
+def verdict_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _scoring(spark, folder).verdict_counts
+
+
+def field_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return _scoring(spark, folder).field_metrics
+
+
+def overall_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return _scoring(spark, folder).overall_metrics
+
+
+def quality_grade(spark: SparkSession, folder: str) -> DataFrame:
+    return _scoring(spark, folder).quality_grade
+
+
+def metrics_by_model_version(spark: SparkSession, folder: str) -> DataFrame:
+    return _scoring(spark, folder).metrics_by_model_version
+
+
+def document_results(spark: SparkSession, folder: str) -> DataFrame:
+    return _scoring(spark, folder).document_results

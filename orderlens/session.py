@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 
@@ -57,4 +55,4 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
             "no checkpoint folder: set spark.checkpoint.dir to a shared location"
         )
     spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/") + ("" if os.sep == "/" else "")
+    return folder
