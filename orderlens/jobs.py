@@ -15,11 +15,13 @@ from orderlens.functions.text import decode_utf8
 from orderlens.operators import evaluation as ev
 from orderlens.operators import extraction as ex
 from orderlens.operators import listing as ls
+from orderlens.operators import similarity as sim
 from orderlens.operators import summaries as sm
 from orderlens.plans import scoring as ev_jobs
 from orderlens.sources import order_files as of
 from orderlens.sources import records as rec
 from orderlens.sources import truth as truth_source
+from orderlens.session import checkpoint_dir
 from orderlens.sources.tables import load_table
 
 
@@ -273,3 +275,64 @@ def metrics_by_model_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_results(spark: SparkSession, folder: str) -> DataFrame:
     return _scoring(spark, folder).document_results
+
+
+# --- duplicate detection -------------------------------------------------
+
+
+def _corpus(spark: SparkSession, folder: str):
+    """Corpus, term counts and weights, each materialised once.
+
+    Every duplicate job reads them several times (document count, term
+    frequencies, prefixes, scoring); persisting them keeps extraction and
+    tokenizing to a single pass instead of one per reference.
+    """
+    corpus, counts, weights = sim.corpus_weights(order_rows(spark, folder))
+    return corpus.persist(), counts.persist(), weights.persist()
+
+
+def distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return sim.distinct_documents(order_rows(spark, folder))
+
+
+def term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return sim.term_counts(sim.distinct_documents(order_rows(spark, folder)))
+
+
+def term_idf(spark: SparkSession, folder: str) -> DataFrame:
+    corpus = sim.distinct_documents(order_rows(spark, folder))
+    return sim.term_idf(sim.term_counts(corpus), corpus)
+
+
+def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, weights = _corpus(spark, folder)
+    return weights.drop("df")
+
+
+def pair_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    corpus, _, weights = _corpus(spark, folder)
+    return sim.pair_cosine(corpus, weights)
+
+
+def similarity_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return sim.similarity_bands(pair_cosine(spark, folder))
+
+
+def similarity_join(spark: SparkSession, folder: str, t: float = 0.8) -> DataFrame:
+    _, counts, weights = _corpus(spark, folder)
+    return sim.similarity_join(counts, weights, t)
+
+
+def duplicate_report(spark: SparkSession, folder: str, t: float = 0.8) -> DataFrame:
+    corpus, counts, weights = _corpus(spark, folder)
+    return sim.duplicate_report(sim.similarity_join(counts, weights, t), corpus)
+
+
+def duplicate_groups(spark: SparkSession, folder: str, t: float = 0.8) -> DataFrame:
+    _, counts, weights = _corpus(spark, folder)
+    return sim.duplicate_groups(counts, weights, t, checkpoint=checkpoint_dir(spark) is not None)
+
+
+def approx_duplicate_pairs(spark: SparkSession, folder: str, t: float = 0.8) -> DataFrame:
+    _, counts, weights = _corpus(spark, folder)
+    return sim.approx_duplicate_pairs(counts, weights, t)

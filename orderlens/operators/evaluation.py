@@ -446,7 +446,7 @@ def document_results(aligned: DataFrame, extras: DataFrame) -> DataFrame:
             "source",
             (verdict if verdict is not None else F.lit(None).cast("struct<key:string,value:string>")).alias("verdict"),
             (
-                F.struct(rank, message.alias("message"))
+                F.struct(*rank, message.alias("message"))
                 if rank is not None
                 else F.lit(None).cast("struct<r0:int,r1:int,r2:int,message:string>")
             ).alias("error"),
@@ -454,8 +454,8 @@ def document_results(aligned: DataFrame, extras: DataFrame) -> DataFrame:
             (missing if missing is not None else null_int.cast("boolean")).alias("is_missing"),
         )
 
-    def rank(a: Column, b: Column, c: Column) -> Column:
-        return F.struct(a.cast("int").alias("r0"), b.cast("int").alias("r1"), c.cast("int").alias("r2"))
+    def rank(a: Column, b: Column, c: Column) -> list[Column]:
+        return [a.cast("int").alias("r0"), b.cast("int").alias("r1"), c.cast("int").alias("r2")]
 
     field_rank = F.when(F.col("field") == "po_number", 0).when(F.col("field") == "customer", 1).otherwise(2)
     header_msg = F.concat(
