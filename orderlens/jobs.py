@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import decode_utf8
+from orderlens.operators import entities as ents
 from orderlens.operators import evaluation as ev
 from orderlens.operators import extraction as ex
 from orderlens.operators import listing as ls
 from orderlens.operators import similarity as sim
 from orderlens.operators import summaries as sm
+from orderlens.plans import pipelines as pipes
 from orderlens.plans import scoring as ev_jobs
 from orderlens.sources import order_files as of
 from orderlens.sources import records as rec
 from orderlens.sources import truth as truth_source
-from orderlens.session import checkpoint_dir
+from orderlens.session import checkpoint_dir, require_checkpoint_dir
 from orderlens.sources.tables import load_table
 
 
@@ -336,3 +338,47 @@ def duplicate_groups(spark: SparkSession, folder: str, t: float = 0.8) -> DataFr
 def approx_duplicate_pairs(spark: SparkSession, folder: str, t: float = 0.8) -> DataFrame:
     _, counts, weights = _corpus(spark, folder)
     return sim.approx_duplicate_pairs(counts, weights, t)
+
+
+def entity_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return ents.entity_mentions(of.documents(_files(spark, folder)))
+
+
+# --- whole runs and reports ------------------------------------------------
+
+
+def output_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
+    """Where a job writes its reports: ``out``, else below the shared checkpoint folder."""
+    if out:
+        return out
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/orderlens-reports/{job}"
+
+
+def run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return pipes.run_counts(_files(spark, folder), _spans(spark, folder), load_table(spark, folder, "po_labels"))
+
+
+def write_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return pipes.write_reports(
+        spark, _files(spark, folder), _spans(spark, folder), output_folder(spark, "write_reports", out)
+    )
+
+
+def process_order_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return pipes.process_order_files(
+        spark, _files(spark, folder), _spans(spark, folder), output_folder(spark, "process_order_files", out)
+    )
+
+
+def write_evaluation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return pipes.write_evaluation(_scoring(spark, folder), output_folder(spark, "write_evaluation", out))
+
+
+def evaluate_extraction_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return pipes.evaluate_extraction_run(
+        spark,
+        _files(spark, folder),
+        _spans(spark, folder),
+        load_table(spark, folder, "po_labels"),
+        output_folder(spark, "evaluate_extraction_run", out),
+    )
