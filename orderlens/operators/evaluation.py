@@ -548,3 +548,133 @@ def document_results(aligned: DataFrame, extras: DataFrame) -> DataFrame:
         F.col("correct_items").cast("bigint").alias("correct_items"),
         F.size(errors).alias("n_errors"),
     )
+
+
+# --- reference SQL (DuckDB) over po_files, po_labels and po_predictions -----
+
+_ALIGNED_CTE = """
+WITH docs AS (SELECT DISTINCT file_name AS source FROM po_files WHERE suffix(file_name, '.txt')),
+labelled AS (SELECT source FROM docs WHERE source IN (SELECT source FROM po_labels)),
+aligned AS (
+  SELECT l.source,
+         t.po_number AS t_po_number, t.customer AS t_customer,
+         t.delivery_date AS t_delivery_date, t.line_items AS t_line_items,
+         p.po_number AS p_po_number, p.customer AS p_customer,
+         p.delivery_date AS p_delivery_date, p.line_items AS p_line_items,
+         p.source IS NULL AS is_missing
+  FROM labelled l
+  JOIN po_labels t ON t.source = l.source
+  LEFT JOIN po_predictions p ON p.source = l.source
+),
+present AS (SELECT * FROM aligned WHERE NOT is_missing),
+truth_items AS (
+  SELECT source, unnest(t_line_items) AS it, generate_subscripts(t_line_items, 1) AS truth_pos
+  FROM present
+),
+pred_items AS (
+  SELECT source, unnest(p_line_items) AS it, generate_subscripts(p_line_items, 1) AS line_pos
+  FROM present
+),
+last_pred AS (
+  SELECT source, it.item_code AS item_code, arg_max(it, line_pos) AS it
+  FROM pred_items GROUP BY source, it.item_code
+),
+matches AS (
+  SELECT t.source, CAST(t.truth_pos AS INTEGER) AS truth_pos, t.it.item_code AS item_code,
+         lp.source IS NOT NULL AS found,
+         coalesce(lp.it.quantity = t.it.quantity, false) AS correct_quantity,
+         coalesce(contains(lower(lp.it.item_name), lower(t.it.item_name))
+                  OR contains(lower(t.it.item_name), lower(lp.it.item_name)), false) AS correct_name
+  FROM truth_items t
+  LEFT JOIN last_pred lp ON lp.source = t.source AND lp.item_code IS NOT DISTINCT FROM t.it.item_code
+),
+verdicts AS (
+  SELECT source, 'po_number' AS field,
+         CASE WHEN t_po_number IS NOT DISTINCT FROM p_po_number THEN 'correct' ELSE 'incorrect' END AS verdict
+  FROM present
+  UNION ALL
+  SELECT source, 'customer',
+         CASE WHEN t_customer IS NOT DISTINCT FROM p_customer THEN 'correct' ELSE 'incorrect' END
+  FROM present WHERE t_customer IS DISTINCT FROM 'Unknown'
+  UNION ALL
+  SELECT source, 'delivery_date',
+         CASE WHEN t_delivery_date IS NOT DISTINCT FROM p_delivery_date THEN 'correct' ELSE 'incorrect' END
+  FROM present WHERE t_delivery_date IS NOT NULL
+),
+counts AS (
+  SELECT source, CAST(coalesce(len(t_line_items), 0) AS INTEGER) AS expected,
+         CAST(coalesce(len(p_line_items), 0) AS INTEGER) AS got
+  FROM present
+),
+extras AS (
+  SELECT p.source, CAST(p.line_pos AS INTEGER) AS line_pos, p.it.item_code AS item_code,
+         p.it.quantity AS quantity, p.it.item_name AS item_name
+  FROM pred_items p
+  WHERE NOT EXISTS (
+    SELECT 1 FROM truth_items t WHERE t.source = p.source AND t.it.item_code = p.it.item_code
+  )
+)
+"""
+
+# labelled_documents: document names that have a truth label.
+LABELLED_DOCUMENTS_SQL = _ALIGNED_CTE + "SELECT source FROM labelled"
+
+# field_verdicts: one verdict per judged header field.
+FIELD_VERDICTS_SQL = _ALIGNED_CTE + "SELECT source, field, verdict FROM verdicts"
+
+# item_count_verdicts: predicted against true item counts.
+ITEM_COUNT_VERDICTS_SQL = _ALIGNED_CTE + (
+    "SELECT source, expected, got, expected = got AS correct FROM counts"
+)
+
+# item_matches: each truth item against the last prediction with its code.
+ITEM_MATCHES_SQL = _ALIGNED_CTE + (
+    "SELECT source, truth_pos, item_code, found, correct_quantity, correct_name, "
+    "correct_quantity AND correct_name AS fully_correct FROM matches"
+)
+
+# extra_items: predicted items whose code the truth lacks, per occurrence.
+EXTRA_ITEMS_SQL = _ALIGNED_CTE + "SELECT * FROM extras"
+
+# field_metrics: accuracy, precision, recall and F1 for the five fields.
+FIELD_METRICS_SQL = _ALIGNED_CTE + """,
+obs AS (
+  SELECT field, count(*) FILTER (WHERE verdict = 'correct') AS tp, 0 AS fp,
+         count(*) FILTER (WHERE verdict = 'incorrect') AS fn
+  FROM verdicts GROUP BY field
+  UNION ALL
+  SELECT 'line_item_count', count(*) FILTER (WHERE expected = got), 0,
+         count(*) FILTER (WHERE expected <> got) FROM counts
+  UNION ALL
+  SELECT 'line_items',
+         (SELECT count(*) FROM matches WHERE correct_quantity AND correct_name),
+         (SELECT count(*) FROM extras),
+         (SELECT count(*) FROM matches WHERE NOT (correct_quantity AND correct_name))
+),
+fields AS (
+  SELECT * FROM (VALUES ('po_number'), ('customer'), ('delivery_date'),
+                        ('line_item_count'), ('line_items')) v(field)
+),
+c AS (
+  SELECT f.field, CAST(coalesce(o.tp, 0) AS DOUBLE) AS tp, CAST(coalesce(o.fp, 0) AS DOUBLE) AS fp,
+         CAST(coalesce(o.fn, 0) AS DOUBLE) AS fn
+  FROM fields f LEFT JOIN obs o ON o.field = f.field
+)
+SELECT field,
+       CASE WHEN tp + fp + fn = 0 THEN 0 ELSE tp / (tp + fp + fn) END AS accuracy,
+       CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1
+FROM c
+"""
+
+# last_item_per_code: the last predicted item of each code, over all predictions.
+LAST_ITEM_PER_CODE_SQL = """
+WITH items AS (
+  SELECT source, unnest(line_items) AS it, generate_subscripts(line_items, 1) AS line_pos
+  FROM po_predictions
+)
+SELECT source, it.item_code AS item_code, CAST(max(line_pos) AS INTEGER) AS line_pos,
+       arg_max_null(it.quantity, line_pos) AS quantity, arg_max_null(it.item_name, line_pos) AS item_name
+FROM items GROUP BY source, it.item_code
+"""

@@ -178,3 +178,11 @@ ORDER_LINE_COLUMNS = (
     "quantity",
     "raw_text",
 )
+
+
+# Reference SQL (DuckDB) for po_numbers over the ``po_files`` listing.
+PO_NUMBERS_SQL = """
+SELECT DISTINCT file_id, nullif(regexp_extract(file_name, 'PO_([0-9]+)', 1), '') AS po_number
+FROM po_files
+WHERE suffix(file_name, '.txt')
+"""

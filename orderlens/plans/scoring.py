@@ -117,3 +117,17 @@ def label_coverage(files: DataFrame, labels: DataFrame, predictions: DataFrame)
         F.count("_l").alias("labelled"),
         F.count("_p").alias("predicted"),
     )
+
+
+# Reference SQL (DuckDB) for label_coverage over the listing, labels and predictions.
+LABEL_COVERAGE_SQL = """
+WITH d AS (SELECT DISTINCT folder, file_name AS source FROM po_files WHERE suffix(file_name, '.txt'))
+SELECT d.folder,
+       count(*) AS documents,
+       count(l.source) AS labelled,
+       count(p.source) AS predicted
+FROM d
+LEFT JOIN (SELECT DISTINCT source FROM po_labels) l ON l.source = d.source
+LEFT JOIN (SELECT DISTINCT source FROM po_predictions) p ON p.source = d.source
+GROUP BY d.folder
+"""

@@ -26,3 +26,9 @@ def load_truth(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     if fmt == "json":
         return read_truth(reader.schema(TRUTH).json(path))
     return read_truth(reader.format(fmt).load(path))
+
+
+# Reference SQL (DuckDB) for read_truth over the ``po_labels`` table.
+TRUTH_ORDERS_SQL = """
+SELECT source, po_number, customer, delivery_date, line_items FROM po_labels
+"""
