@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -28,11 +29,28 @@ def _corpus(folder):
 
 
 def _all_pairs(weights, t):
+    """Every pair scoring at least ``t``: a dense matrix product over all pairs.
+
+    The product only shortlists pairs (with a wide margin); each shortlisted
+    pair is then scored again term by term, so the result is exact.
+    """
+    names = sorted(weights)
+    vocab = {term: i for i, term in enumerate(sorted({x for w in weights.values() for x in w}))}
+    if len(names) < 2 or not vocab:
+        return {}
+    matrix = np.zeros((len(names), len(vocab)))
+    for row, name in enumerate(names):
+        for term, w in weights[name].items():
+            matrix[row, vocab[term]] = w
     out = {}
-    for a, b in itertools.combinations(sorted(weights), 2):
-        s = brute.cosine(weights[a], weights[b])
-        if round(s, 9) >= t:
-            out[(a, b)] = s
+    for lo in range(0, len(names), 512):
+        block = matrix[lo : lo + 512] @ matrix.T
+        for i, j in zip(*np.nonzero(block >= t - 1e-6)):
+            a, b = lo + i, j
+            if a < b:
+                s = brute.cosine(weights[names[a]], weights[names[b]])
+                if round(s, 9) >= t:
+                    out[(names[a], names[b])] = s
     return out
 
 
