@@ -57,8 +57,11 @@ def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     return of.read_order_files(_files(spark, folder))
 
 
-def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
-    return of.quarantine_bad_files(_files(spark, folder)).drop("content")
+def quarantine_bad_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the quarantine table (raw bytes kept) and return its rows without the bytes."""
+    path = output_folder(spark, "quarantine_bad_files", out)
+    of.quarantine_bad_files(_files(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("file_id", "file_name", "reason")
 
 
 # --- extraction ----------------------------------------------------------
