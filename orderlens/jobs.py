@@ -102,8 +102,11 @@ def order_lines(spark: SparkSession, folder: str) -> DataFrame:
 # --- summaries -----------------------------------------------------------
 
 
-def item_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return sm.item_summary(order_line_rows(spark, folder))
+def item_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Units per item code, written as the item summary report."""
+    summary = sm.item_summary(order_line_rows(spark, folder))
+    path = output_folder(spark, "item_summary", out)
+    return pipes.write_report(summary, path).orderBy("item_code")
 
 
 def item_demand_by_account(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,9 +137,11 @@ def delivery_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     return sm.delivery_lead_times(order_rows(spark, folder))
 
 
-def unparsed_documents(spark: SparkSession, folder: str) -> DataFrame:
+def unparsed_documents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Documents with no readable item, written as a review list apart from the orders."""
     docs = ex.with_mentions(of.documents(_files(spark, folder)), None)
-    return sm.unparsed_documents(ex.orders(docs))
+    review = sm.unparsed_documents(ex.orders(docs))
+    return pipes.write_report(review, output_folder(spark, "unparsed_documents", out))
 
 
 def po_number_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,9 +333,14 @@ def similarity_join(spark: SparkSession, folder: str, t: float = 0.8) -> DataFra
     return sim.similarity_join(counts, weights, t)
 
 
-def duplicate_report(spark: SparkSession, folder: str, t: float = 0.8) -> DataFrame:
+def duplicate_report(
+    spark: SparkSession, folder: str, t: float = 0.8, out: str | None = None
+) -> DataFrame:
+    """Matching pairs with texts and bands, written as the duplicates report."""
     corpus, counts, weights = _corpus(spark, folder)
-    return sim.duplicate_report(sim.similarity_join(counts, weights, t), corpus)
+    report = sim.duplicate_report(sim.similarity_join(counts, weights, t), corpus)
+    nested = pipes.nest_duplicates(report)
+    return pipes.flatten_duplicates(pipes.write_report(nested, output_folder(spark, "duplicate_report", out)))
 
 
 def duplicate_groups(spark: SparkSession, folder: str, t: float = 0.8) -> DataFrame:

@@ -29,6 +29,38 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
+def nest_duplicates(report: DataFrame) -> DataFrame:
+    """Duplicate report rows in report form: ``po1`` and ``po2`` as (source, raw_text)."""
+    return report.select(
+        F.struct(F.col("source1").alias("source"), F.col("raw_text1").alias("raw_text")).alias("po1"),
+        F.struct(F.col("source2").alias("source"), F.col("raw_text2").alias("raw_text")).alias("po2"),
+        "text_similarity",
+        "similarity_type",
+    )
+
+
+def flatten_duplicates(nested: DataFrame) -> DataFrame:
+    """The inverse of :func:`nest_duplicates`, highest score first, ties by both names."""
+    return nested.select(
+        F.col("po1.source").alias("source1"),
+        F.col("po1.raw_text").alias("raw_text1"),
+        F.col("po2.source").alias("source2"),
+        F.col("po2.raw_text").alias("raw_text2"),
+        "text_similarity",
+        "similarity_type",
+    ).orderBy(F.round("text_similarity", 9).desc(), "source1", "source2")
+
+
+def write_report(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite the report at ``path`` with ``df`` and return the written rows.
+
+    Reading the report back means the caller's later actions scan the
+    written files instead of recomputing the job.
+    """
+    write_json(df, path)
+    return df.sparkSession.read.schema(df.schema).json(path)
+
+
 @dataclass
 class ProcessingRun:
     """The outputs of one processing run, built from a single extraction."""
@@ -61,12 +93,7 @@ class ProcessingRun:
         """Write the three reports below ``out``; return their row counts."""
         reports = {
             "orders": self.orders.drop("file_id"),
-            "duplicates": self.duplicates.select(
-                F.struct(F.col("source1").alias("source"), F.col("raw_text1").alias("raw_text")).alias("po1"),
-                F.struct(F.col("source2").alias("source"), F.col("raw_text2").alias("raw_text")).alias("po2"),
-                "text_similarity",
-                "similarity_type",
-            ),
+            "duplicates": nest_duplicates(self.duplicates),
             "item_summary": self.item_summary,
         }
         counts = {}
