@@ -678,3 +678,81 @@ SELECT source, it.item_code AS item_code, CAST(max(line_pos) AS INTEGER) AS line
        arg_max_null(it.quantity, line_pos) AS quantity, arg_max_null(it.item_name, line_pos) AS item_name
 FROM items GROUP BY source, it.item_code
 """
+
+# aligned_predictions: each labelled document with its truth and prediction.
+ALIGNED_PREDICTIONS_SQL = _ALIGNED_CTE + "SELECT * FROM aligned"
+
+# verdict_counts: the three header fields, then the five item checks.
+VERDICT_COUNTS_SQL = _ALIGNED_CTE + """
+SELECT h.field,
+       CAST((SELECT count(*) FROM verdicts v WHERE v.field = h.field AND v.verdict = 'correct') AS BIGINT) AS correct,
+       CAST((SELECT count(*) FROM verdicts v WHERE v.field = h.field AND v.verdict = 'incorrect') AS BIGINT) AS incorrect,
+       CAST((SELECT count(*) FROM aligned WHERE is_missing) AS BIGINT) AS missing,
+       CAST(NULL AS BIGINT) AS total
+FROM (VALUES ('po_number'), ('customer'), ('delivery_date')) h(field)
+UNION ALL
+SELECT 'item_count', CAST((SELECT count(*) FROM counts WHERE expected = got) AS BIGINT),
+       NULL, NULL, CAST((SELECT count(*) FROM counts) AS BIGINT)
+UNION ALL
+SELECT c.check_name,
+       CAST((SELECT count(*) FROM matches m
+             WHERE CASE c.check_name WHEN 'item_codes' THEN m.found
+                                     WHEN 'quantities' THEN m.correct_quantity
+                                     WHEN 'names' THEN m.correct_name
+                                     ELSE m.correct_quantity AND m.correct_name END) AS BIGINT),
+       NULL, NULL, CAST((SELECT count(*) FROM matches) AS BIGINT)
+FROM (VALUES ('item_codes'), ('quantities'), ('names'), ('fully_correct_items')) c(check_name)
+"""
+
+# Per-document observations pooled over the header fields and line items.
+_SOURCE_OBSERVATIONS_CTE = """,
+src_obs AS (
+  SELECT source, count(*) FILTER (WHERE verdict = 'correct') AS tp, 0 AS fp,
+         count(*) FILTER (WHERE verdict = 'incorrect') AS fn
+  FROM verdicts GROUP BY source
+  UNION ALL
+  SELECT source, count(*) FILTER (WHERE correct_quantity AND correct_name), 0,
+         count(*) FILTER (WHERE NOT (correct_quantity AND correct_name))
+  FROM matches GROUP BY source
+  UNION ALL
+  SELECT source, 0, count(*), 0 FROM extras GROUP BY source
+)
+"""
+
+
+def _micro_average(select_key: str, source: str, group: str) -> str:
+    return f"""
+SELECT {select_key}
+       CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn,
+       CASE WHEN tp + fp + fn = 0 THEN 0 ELSE tp / (tp + fp + fn) END AS accuracy,
+       CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1
+FROM (
+  SELECT {group.rstrip(',') + ',' if group else ''}
+         CAST(coalesce(sum(o.tp), 0) AS DOUBLE) AS tp, CAST(coalesce(sum(o.fp), 0) AS DOUBLE) AS fp,
+         CAST(coalesce(sum(o.fn), 0) AS DOUBLE) AS fn
+  FROM {source}
+  {'GROUP BY ' + group if group else ''}
+)
+"""
+
+
+# overall_metrics: micro-averaged over header fields and items, item counts left out.
+OVERALL_METRICS_SQL = _ALIGNED_CTE + _SOURCE_OBSERVATIONS_CTE + _micro_average("", "src_obs o", "")
+
+# quality_grade: overall F1 graded with strict bounds.
+QUALITY_GRADE_SQL = _ALIGNED_CTE + _SOURCE_OBSERVATIONS_CTE + """,
+overall AS (""" + _micro_average("", "src_obs o", "") + """)
+SELECT f1, CASE WHEN f1 > 0.9 THEN 'Excellent' WHEN f1 > 0.8 THEN 'Good'
+                WHEN f1 > 0.6 THEN 'Moderate' ELSE 'Needs improvement' END AS grade
+FROM overall
+"""
+
+# metrics_by_model_version: overall metrics per prediction model version.
+METRICS_BY_MODEL_VERSION_SQL = _ALIGNED_CTE + _SOURCE_OBSERVATIONS_CTE + _micro_average(
+    "model_version,",
+    "(SELECT a.source, p.model_version FROM present a JOIN po_predictions p ON p.source = a.source) d "
+    "LEFT JOIN src_obs o ON o.source = d.source",
+    "model_version",
+)
