@@ -208,8 +208,18 @@ def validate_entity_spans(spark: SparkSession, folder: str) -> DataFrame:
     return ls.validate_entity_spans(_spans(spark, folder), texts)
 
 
-def validate_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return ls.validate_labels(load_table(spark, folder, "po_labels"))
+def validate_labels(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Labels that break the label rules, written apart with their full rows.
+
+    The written folder holds each failing label and its ``problems``;
+    :func:`orderlens.operators.listing.sound_labels` gives the labels fit
+    for scoring.
+    """
+    labels = load_table(spark, folder, "po_labels")
+    failing = ls.label_problems(labels).filter(F.size("problems") > 0)
+    path = output_folder(spark, "validate_labels", out)
+    failing.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("source", "problems")
 
 
 def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
