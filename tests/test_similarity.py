@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 
 import numpy as np
@@ -175,3 +176,32 @@ def test_empty_corpus_gives_typed_empty_results(spark, odd):
     corpus, counts, weights = sim.corpus_weights(orders)
     assert sim.similarity_join(counts, weights).count() == 0
     assert ex.order_lines(orders).count() == 0
+
+
+def test_term_counts_and_idf_match_brute_force(spark, odd):
+    corpus = _corpus(odd)
+    stop = set(ENGLISH_STOP_WORDS)
+    tf = {doc: brute.terms(text, stop) for doc, text in corpus.items()}
+    got_tf = {(r.po_source, r.term): r.tf for r in jobs.term_counts(spark, odd).collect()}
+    assert got_tf == {(d, t): c for d, counts in tf.items() for t, c in counts.items()}
+    df = {}
+    for counts in tf.values():
+        for t in counts:
+            df[t] = df.get(t, 0) + 1
+    n = len(corpus)
+    got_idf = {r.term: (r.df, r.idf) for r in jobs.term_idf(spark, odd).collect()}
+    assert set(got_idf) == set(df)
+    for t, d in df.items():
+        assert got_idf[t][0] == d
+        assert got_idf[t][1] == pytest.approx(math.log((1 + n) / (1 + d)) + 1, abs=1e-12)
+
+
+def test_run_counts_agree_with_the_jobs(spark, odd):
+    counts = {r.name: r.n for r in jobs.run_counts(spark, odd).collect()}
+    assert counts == {
+        "documents_read": jobs.read_order_files(spark, odd).count(),
+        "orders": jobs.extract_orders(spark, odd).count(),
+        "order_lines": jobs.order_lines(spark, odd).count(),
+        "duplicate_pairs": jobs.duplicate_report(spark, odd).count(),
+        "documents_evaluated": jobs.labelled_documents(spark, odd).count(),
+    }
