@@ -56,3 +56,35 @@ def test_process_order_files_counts(spark, odd):
         jobs.duplicate_report(spark, odd).count(),
         jobs.item_summary(spark, odd).count(),
     )
+
+
+def test_evaluation_report_and_details(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    metrics = {r.field: r for r in jobs.write_evaluation(spark, sf001, out=out).collect()}
+    jobs.write_evaluation(spark, sf001, out=out)
+    assert set(metrics) == {"po_number", "customer", "delivery_date", "line_item_count", "line_items", "overall"}
+    assert metrics["overall"].f1 == jobs.overall_metrics(spark, sf001).first().f1
+
+    summary = spark.read.json(os.path.join(out, "summary")).collect()
+    assert len(summary) == 1
+    extraction = summary[0].extraction
+    assert extraction.documents_evaluated == jobs.labelled_documents(spark, sf001).count()
+    assert {c.field for c in extraction.verdict_counts} == {
+        "po_number", "customer", "delivery_date", "item_count", "item_codes",
+        "quantities", "names", "fully_correct_items",
+    }
+    details = spark.read.json(os.path.join(out, "details"))
+    assert details.count() == jobs.document_results(spark, sf001).count()
+
+
+def test_evaluation_run_extracts_and_grades(spark, odd):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    row = jobs.evaluate_extraction_run(spark, odd, out=out).first()
+    assert row.documents_evaluated == jobs.labelled_documents(spark, odd).count()
+    assert 0.0 <= row.f1 <= 1.0
+    expected_grade = (
+        "Excellent" if row.f1 > 0.9 else "Good" if row.f1 > 0.8
+        else "Moderate" if row.f1 > 0.6 else "Needs improvement"
+    )
+    assert row.grade == expected_grade
+    assert spark.read.json(os.path.join(out, "summary")).first().extraction is not None
