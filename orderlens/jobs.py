@@ -305,7 +305,7 @@ def _corpus(spark: SparkSession, folder: str):
 
     Every duplicate job reads them several times (document count, term
     frequencies, prefixes, scoring); persisting them keeps extraction and
-    tokenizing to a single pass instead of one per reference.
+    tokenizing to a single pass instead of one per use.
     """
     corpus, counts, weights = sim.corpus_weights(order_rows(spark, folder))
     return corpus.persist(), counts.persist(), weights.persist()
