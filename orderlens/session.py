@@ -54,5 +54,6 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared location"
         )
-    spark.sparkContext.setCheckpointDir(folder)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return folder
