@@ -18,6 +18,7 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,13 +128,24 @@ class Encoder:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+# Python workers outlive their tasks, and so do the words they have merged.
+_held: list = []
+
+
+def _encoder(shared: Broadcast) -> Encoder:
+    """This worker's encoder for a broadcast vocabulary; an earlier one is let go."""
+    if not _held or _held[0] is not shared:
+        _held[:] = [shared, Encoder(shared.value)]
+    return _held[1]
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, ids``: the token ids of every row's text; NULL and empty texts have none."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(shared.value)
+        encoder = _encoder(shared)
         for texts in batches:
             yield pd.Series([x.astype(np.int32) for x in encoder.encode(texts)], dtype=object)
 
@@ -149,7 +161,7 @@ def digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", te
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(shared.value)
+        encoder = _encoder(shared)
         for texts in batches:
             rows = [
                 (len(x), hashlib.sha256(x.tobytes()).hexdigest(), hashlib.sha256(encoder.decode(x)).hexdigest())

@@ -37,6 +37,7 @@ WINDOW = 400
 GRAM = 32
 PLACE_BITS = 32
 KINDS_PER_GROUP = 4096
+ROWS_AT_ONCE = 10_000
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
 
@@ -105,16 +106,19 @@ def _cut(window: int):
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor().decompress
+        names = ["anchor", "part", "groups", "whole", "times", "key", "first", "stretch"]
         for rows in batches:
+            out: list[tuple] = []
             for key, packed, wanted in zip(rows["key"], rows["packed"], rows["wanted"], strict=True):
                 data = unpack(packed)
-                out = [
-                    (w["anchor"], part, w["groups"], w["whole"], w["times"], key, w["first"], data[w["first"] : w["last"] + window])
-                    for w in wanted
-                    for part in range(w["groups"])
-                ]
-                names = ["anchor", "part", "groups", "whole", "times", "key", "first", "stretch"]
-                yield pd.DataFrame(out, columns=names)
+                for w in wanted:
+                    stretch = data[w["first"] : w["last"] + window]
+                    for part in range(w["groups"]):
+                        out.append((w["anchor"], part, w["groups"], w["whole"], w["times"], key, w["first"], stretch))
+                    if len(out) >= ROWS_AT_ONCE:
+                        yield pd.DataFrame(out, columns=names)
+                        out = []
+            yield pd.DataFrame(out, columns=names)
 
     return cut
 
