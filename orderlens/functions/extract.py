@@ -33,20 +33,15 @@ def _item(quantity: Column, name: Column, code: Column) -> Column:
 def primary_items(text: Column) -> Column:
     """Every standard item line of ``text``, in text order.
 
-    The three capture groups are read with one ``regexp_extract_all`` each;
-    the arrays line up because they come from the same matches.  A quantity
-    beyond the bigint range becomes NULL, and names are stripped.
+    The text is scanned once; the parts are then read from each short match.
+    A quantity beyond the bigint range becomes NULL, and names are stripped.
     """
-    quantities = F.regexp_extract_all(text, F.lit(P.ITEM_PATTERN), 1)
-    names = F.regexp_extract_all(text, F.lit(P.ITEM_PATTERN), 2)
-    codes = F.regexp_extract_all(text, F.lit(P.ITEM_PATTERN), 3)
-    zipped = F.arrays_zip(
-        quantities.alias("q"), names.alias("n"), codes.alias("c")
-    )
-    return F.transform(
-        zipped,
-        lambda m: _item(m["q"].try_cast("bigint"), strip(m["n"]), m["c"]),
-    )
+
+    def read(match: Column) -> Column:
+        quantity, name, code = (F.regexp_extract(match, P.ITEM_PATTERN, k) for k in (1, 2, 3))
+        return _item(quantity.try_cast("bigint"), strip(name), code)
+
+    return F.transform(F.regexp_extract_all(text, F.lit(P.ITEM_PATTERN), 0), read)
 
 
 def _fallback_item(sentence: Column) -> Column:

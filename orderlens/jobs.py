@@ -23,7 +23,7 @@ from orderlens.plans import scoring as ev_jobs
 from orderlens.sources import order_files as of
 from orderlens.sources import records as rec
 from orderlens.sources import truth as truth_source
-from orderlens.session import checkpoint_dir, require_checkpoint_dir
+from orderlens.session import require_checkpoint_dir
 from orderlens.sources.tables import load_table
 
 
@@ -355,7 +355,7 @@ def duplicate_report(
 
 def duplicate_groups(spark: SparkSession, folder: str, t: float = 0.8) -> DataFrame:
     _, counts, weights = _corpus(spark, folder)
-    return sim.duplicate_groups(counts, weights, t, checkpoint=checkpoint_dir(spark) is not None)
+    return sim.duplicate_groups(counts, weights, t)
 
 
 def approx_duplicate_pairs(spark: SparkSession, folder: str, t: float = 0.8) -> DataFrame:

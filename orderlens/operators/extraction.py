@@ -151,8 +151,8 @@ def order_lines(order_rows: DataFrame, key: str = "file_id") -> DataFrame:
     """
     header = [c for c in order_rows.columns if c not in ("line_items",)]
     exploded = order_rows.select(
-        *header, F.posexplode("line_items").alias("_pos", "_item")
-    )
+        *header, F.posexplode_outer("line_items").alias("_pos", "_item")
+    ).filter(F.col("_pos").isNotNull())
     others = [c for c in header if c not in (key, "source", "raw_text")]
     return exploded.select(
         key,

@@ -13,15 +13,14 @@ and the weights join back on term.
 The all-pairs join uses prefix filtering, which loses no pair:
 
 1. Terms are ordered globally by ``(df, term)``, rarest first.
-2. For each document and term, ``tail`` is the L2 norm of that term's weight
-   and all later ones, in that order.
-3. The *prefix* of a document is its terms with ``tail >= cut`` (``cut <=
-   t``); ``rest`` is the norm of the other terms.
-4. If two documents reach cosine ``t``, their first shared term ``s``
-   satisfies ``tail_a(s) * tail_b(s) >= t`` (Cauchy-Schwarz on the
-   suffixes), so ``s`` lies in both prefixes.  Self-joining prefixes on
-   term therefore finds every such pair.  Candidates are pruned with two
-   more Cauchy-Schwarz bounds and then scored exactly on full vectors.
+2. The *prefix* of a document is its terms from which on the vector's norm
+   is still ``t`` or more.
+3. If two documents reach cosine ``t``, their first shared term lies in both
+   prefixes (Cauchy-Schwarz on the suffixes), so self-joining prefixes on
+   term finds every such pair.
+4. Each joined row is tested at once: ``w1 * w2 + after1 * after2 >= t``, with
+   ``after`` the norm of the terms behind this one.  The first shared term of
+   a true pair passes.  What is left is scored exactly on full vectors.
 
 Identical term vectors are collapsed before the join: each group of
 sources with the same ``(term, tf)`` multiset is represented by its
@@ -39,6 +38,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.extract import po_number
 from orderlens.functions.stopwords import ENGLISH_STOP_WORDS
+from orderlens.operators.components import connected_components
 
 # Terms: maximal runs of two or more Unicode letters, digits or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -215,63 +215,49 @@ def vector_groups(counts: DataFrame, doc: str = "po_source") -> DataFrame:
     return digests.join(per_digest, "digest").select(doc, "rep", "copies")
 
 
-def prefix_postings(weights: DataFrame, cut: float, doc: str = "po_source") -> DataFrame:
-    """Prefix terms of each document with their ``tail`` norm and the ``rest`` norm.
+def prefix_postings(weights: DataFrame, t: float, doc: str = "po_source") -> DataFrame:
+    """Prefix terms of each document, with ``after``: the norm of its later terms.
 
     Terms are ordered rarest first by ``(df, term)``; the suffix sums run
     over that order within each document's partition.
     """
-    suffix = Window.partitionBy(doc).orderBy(F.col("df").desc(), F.col("term").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    later = Window.partitionBy(doc).orderBy(F.col("df").desc(), F.col("term").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    tails = weights.select(
-        doc,
-        "term",
-        "weight",
-        F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(suffix)).alias("tail"),
-    )
-    in_prefix = F.col("tail") >= F.lit(cut - EPSILON)
-    rest = F.coalesce(
-        F.max(F.when(~in_prefix, F.col("tail"))).over(Window.partitionBy(doc)), F.lit(0.0)
-    )
-    return tails.select(doc, "term", "weight", "tail", rest.alias("rest"), in_prefix.alias("p")).filter("p").drop("p")
+    squares = F.coalesce(F.sum(F.col("weight") * F.col("weight")).over(later), F.lit(0.0))
+    tails = weights.select(doc, "term", "weight", F.sqrt(squares).alias("after"))
+    return tails.filter(F.sqrt(F.col("after") ** 2 + F.col("weight") ** 2) >= F.lit(t - EPSILON))
 
 
 def candidate_pairs(prefixes: DataFrame, t: float, doc: str = "po_source") -> DataFrame:
-    """Pairs sharing a prefix term that can still reach cosine ``t``.
+    """Pairs with a prefix term from which on they can still reach cosine ``t``.
 
-    Kept only if ``max(tail_a * tail_b) >= t`` and
-    ``sum(w_a * w_b) + max(rest_a, rest_b) >= t`` over shared prefix terms.
+    At the first term that two documents share, their cosine is at most the
+    product of its weights plus the product of the norms of all later terms.
+    Each joined row is tested against that bound before anything is grouped.
     """
     a = prefixes.select(
-        F.col(doc).alias("source1"), "term",
-        F.col("weight").alias("w1"), F.col("tail").alias("tail1"), F.col("rest").alias("rest1"),
+        F.col(doc).alias("source1"), "term", F.col("weight").alias("w1"), F.col("after").alias("after1")
     )
     b = prefixes.select(
-        F.col(doc).alias("source2"), "term",
-        F.col("weight").alias("w2"), F.col("tail").alias("tail2"), F.col("rest").alias("rest2"),
+        F.col(doc).alias("source2"), "term", F.col("weight").alias("w2"), F.col("after").alias("after2")
     )
-    joined = a.join(b, "term").filter(F.col("source1") < F.col("source2"))
-    grouped = joined.groupBy("source1", "source2").agg(
-        F.max(F.col("tail1") * F.col("tail2")).alias("first_bound"),
-        F.sum(F.col("w1") * F.col("w2")).alias("prefix_dot"),
-        F.max(F.greatest("rest1", "rest2")).alias("rest"),
+    reachable = F.col("w1") * F.col("w2") + F.col("after1") * F.col("after2") >= F.lit(t - EPSILON)
+    return (
+        a.join(b, "term")
+        .filter((F.col("source1") < F.col("source2")) & reachable)
+        .select("source1", "source2")
+        .distinct()
     )
-    return grouped.filter(
-        (F.col("first_bound") >= F.lit(t - EPSILON))
-        & (F.col("prefix_dot") + F.col("rest") >= F.lit(t - EPSILON))
-    ).select("source1", "source2")
 
 
 def representative_pairs(
-    weights: DataFrame, groups: DataFrame, t: float, cut: float | None = None,
-    doc: str = "po_source",
+    weights: DataFrame, groups: DataFrame, t: float, doc: str = "po_source"
 ) -> DataFrame:
     """Pairs of distinct representative vectors whose cosine reaches ``t``."""
-    cut = max(t - 0.1, t / 2) if cut is None else min(cut, t)
     reps = groups.filter(F.col(doc) == F.col("rep")).select(doc)
     rep_weights = weights.join(reps, doc, "left_semi")
-    candidates = candidate_pairs(prefix_postings(rep_weights, cut, doc), t, doc)
+    candidates = candidate_pairs(prefix_postings(rep_weights, t, doc), t, doc)
     scored = score_pairs(candidates, rep_weights, doc)
     return scored.filter(F.round("text_similarity", 9) >= F.lit(t))
 
@@ -296,19 +282,16 @@ def _expand(rep_pairs: DataFrame, groups: DataFrame, doc: str = "po_source") ->
 
 
 def similarity_join(
-    counts: DataFrame, weights: DataFrame, t: float = 0.8, cut: float | None = None,
-    doc: str = "po_source",
+    counts: DataFrame, weights: DataFrame, t: float = 0.8, doc: str = "po_source",
 ) -> DataFrame:
     """Every unordered pair of documents whose cosine, rounded to 9 places, is at least ``t``.
 
-    Exact: the result equals scoring all pairs.  ``cut`` (at most ``t``,
-    default ``t - 0.1``) sets the prefix length; a lower cut joins more
-    postings but prunes more candidates before exact scoring.
+    Exact: the result equals scoring all pairs.
     """
     if not 0.0 < t <= 1.0:
         raise ValueError("threshold must lie in (0, 1]")
     groups = vector_groups(counts, doc)
-    rep_pairs = representative_pairs(weights, groups, t, cut, doc)
+    rep_pairs = representative_pairs(weights, groups, t, doc)
     return _expand(rep_pairs, groups, doc)
 
 
@@ -337,43 +320,8 @@ def duplicate_report(pairs: DataFrame, corpus: DataFrame, doc: str = "po_source"
 # --- clusters --------------------------------------------------------------
 
 
-def connected_components(edges: DataFrame, checkpoint: bool = False, max_rounds: int = 1000) -> DataFrame:
-    """``node, component``: the smallest node reachable from each node.
-
-    Minimum-label propagation over an undirected edge list ``src, dst``:
-    each round, every node takes the smallest label among itself and its
-    neighbours.  It stops when no label changes (a count, the only value
-    brought to the driver).  With ``checkpoint`` each round's labels are
-    checkpointed to the session's checkpoint folder, which cuts lineage.
-    """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    # The edge list is read every round: materialise it once.
-    both = both.checkpoint() if checkpoint else both.persist()
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("component")
-    )
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("component").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("moved"),
-        )
-        updated = updated.checkpoint() if checkpoint else updated.persist()
-        moved = updated.filter("moved").count()
-        labels = updated.drop("moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError("connected components did not settle")
-
-
 def duplicate_groups(
-    counts: DataFrame, weights: DataFrame, t: float = 0.8, checkpoint: bool = False,
-    doc: str = "po_source",
+    counts: DataFrame, weights: DataFrame, t: float = 0.8, doc: str = "po_source",
 ) -> DataFrame:
     """``source, group_id, group_size`` for every source with a duplicate.
 
@@ -383,10 +331,9 @@ def duplicate_groups(
     each representative is the smallest source of its copies.
     """
     groups = vector_groups(counts, doc)
-    rep_pairs = representative_pairs(weights, groups, t, None, doc)
+    rep_pairs = representative_pairs(weights, groups, t, doc)
     comp = connected_components(
-        rep_pairs.select(F.col("source1").alias("src"), F.col("source2").alias("dst")),
-        checkpoint=checkpoint,
+        rep_pairs.select(F.col("source1").alias("src"), F.col("source2").alias("dst"))
     ).withColumnRenamed("node", "rep")
     copied_reps = groups.filter(F.col("copies") > 1).select("rep").distinct()
     singles = copied_reps.join(comp, "rep", "left_anti").select("rep", F.col("rep").alias("component"))

@@ -92,7 +92,7 @@ class ProcessingRun:
     def write(self, out: str) -> dict[str, int]:
         """Write the three reports below ``out``; return their row counts."""
         reports = {
-            "orders": self.orders.drop("file_id"),
+            "orders": self.orders,
             "duplicates": nest_duplicates(self.duplicates),
             "item_summary": self.item_summary,
         }

@@ -89,8 +89,8 @@ def read_text_folder(spark: SparkSession, path: str, glob: str = "*.txt") -> Dat
     folder = F.regexp_replace(F.col("path"), "/[^/]*$", "")
     return raw.select(
         F.xxhash64("path").alias("file_id"),
-        F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("folder"),
-        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        folder.alias("folder"),
+        name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length"),
         F.col("content"),

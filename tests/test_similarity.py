@@ -9,12 +9,14 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from orderlens import jobs
 from orderlens.functions.stopwords import ENGLISH_STOP_WORDS
 from orderlens.operators import extraction as ex
 from orderlens.operators import similarity as sim
+from orderlens.operators.components import connected_components
 
 
 def _corpus(folder):
@@ -95,14 +97,6 @@ def test_similarity_join_equals_all_pairs_at_scale(spark, sf001):
     assert got == set(want)
 
 
-@pytest.mark.parametrize("cut", [0.3, 0.6, 0.8])
-def test_prefix_cut_does_not_change_the_result(spark, odd, odd_corpus, cut):
-    _, weights = odd_corpus
-    corpus, counts, w = sim.corpus_weights(jobs.order_rows(spark, odd))
-    got = {(r.source1, r.source2) for r in sim.similarity_join(counts, w, 0.8, cut=cut).collect()}
-    assert got == set(_all_pairs(weights, 0.8))
-
-
 def test_pair_cosine_scores_same_number_pairs(spark, odd, odd_corpus):
     _, weights = odd_corpus
     want = {}
@@ -205,3 +199,11 @@ def test_run_counts_agree_with_the_jobs(spark, odd):
         "duplicate_pairs": jobs.duplicate_report(spark, odd).count(),
         "documents_evaluated": jobs.labelled_documents(spark, odd).count(),
     }
+
+
+def test_a_long_chain_is_one_component(spark):
+    n = 1500
+    edges = spark.range(n).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    loop = spark.createDataFrame([(5000, 5000), (7001, 7000), (7000, 7001)], "src long, dst long")
+    got = {r.node: r.component for r in connected_components(edges.unionByName(loop)).collect()}
+    assert got == {i: 0 for i in range(n + 1)} | {7000: 7000, 7001: 7000}
