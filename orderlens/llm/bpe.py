@@ -26,7 +26,7 @@ from orderlens.sources.tables import load_table
 
 # How byte-level rank files of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 NO_PAIR = 1 << 40
 
 
