@@ -27,6 +27,7 @@ from orderlens.sources.tables import load_table
 # How byte-level rank files of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KNOWN_WORDS = 250_000
+TEXTS_AT_ONCE = 100
 NO_PAIR = 1 << 40
 
 
@@ -147,7 +148,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(shared)
         for texts in batches:
-            yield pd.Series([x.astype(np.int32) for x in encoder.encode(texts)], dtype=object)
+            # Short results leave the worker early, so that it holds few ids.
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                some = encoder.encode(texts.iloc[at : at + TEXTS_AT_ONCE])
+                yield pd.Series([x.astype(np.int32) for x in some], dtype=object)
 
     return docs.select(F.col(id_col), ids(F.col(text_col)).alias("ids"))
 
