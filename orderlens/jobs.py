@@ -209,17 +209,17 @@ def validate_entity_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_labels(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Labels that break the label rules, written apart with their full rows.
+    """Labels that break the label rules, written apart from those fit for scoring.
 
-    The written folder holds each failing label and its ``problems``;
-    :func:`orderlens.operators.listing.sound_labels` gives the labels fit
-    for scoring.
+    ``failing`` holds each failing label and its ``problems``; ``sound`` holds
+    the others, to score a run without the failing ones.
     """
     labels = load_table(spark, folder, "po_labels")
     failing = ls.label_problems(labels).filter(F.size("problems") > 0)
     path = output_folder(spark, "validate_labels", out)
-    failing.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("source", "problems")
+    failing.write.mode("overwrite").parquet(f"{path}/failing")
+    ls.sound_labels(labels).write.mode("overwrite").parquet(f"{path}/sound")
+    return spark.read.parquet(f"{path}/failing").select("source", "problems")
 
 
 def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,6 +367,29 @@ def entity_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return ents.entity_mentions(of.documents(_files(spark, folder)))
 
 
+def delivery_dates_from_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery dates of the files that no entity model covered."""
+    docs = ents.without_spans(of.documents(_files(spark, folder)), _spans(spark, folder))
+    return ex.delivery_dates(docs)
+
+
+def customers_from_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of the files that no entity model covered."""
+    docs = ents.without_spans(of.documents(_files(spark, folder)), _spans(spark, folder))
+    return ex.customers(docs)
+
+
+def customer_demand_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Units due per customer and month, over all files."""
+    docs = ents.with_any_mentions(of.documents(_files(spark, folder)), _spans(spark, folder))
+    return sm.customer_demand_by_month(ex.orders(docs))
+
+
+def multi_factor_duplicates(spark: SparkSession, folder: str, t: float = 0.8) -> DataFrame:
+    """Similar texts, told apart into repeated orders and different ones."""
+    return sim.multi_factor_duplicates(similarity_join(spark, folder, t), order_rows(spark, folder))
+
+
 # --- whole runs and reports ------------------------------------------------
 
 

@@ -402,3 +402,35 @@ def approx_duplicate_pairs(
         F.round("text_similarity", 9) >= F.lit(t)
     )
     return _expand(scored, groups, doc)
+
+
+# --- order facts behind similar texts ------------------------------------------
+
+FACTORS = ("same_po_number", "same_customer", "same_delivery_date", "same_items")
+
+
+def multi_factor_duplicates(pairs: DataFrame, orders: DataFrame) -> DataFrame:
+    """Similar pairs with four flags that tell a repeated order from one in the same wording.
+
+    Each name stands for its order of the smallest ``file_id`` that has items.
+    PO numbers compare without leading zeros, items by code and quantity in any
+    order.  A missing value, an ``Unknown`` or an empty customer agrees with
+    nothing.  ``factors`` counts the flags that hold.
+    """
+    items = F.array_sort(F.transform("line_items", lambda it: F.struct(it["item_code"], it["quantity"])))
+    facts = F.struct(
+        F.regexp_replace("po_number", "^0+", "").alias("number"),
+        F.when(~F.col("customer").isin("Unknown", ""), F.col("customer")).alias("customer"),
+        F.col("delivery_date").alias("date"),
+        items.alias("items"),
+    )
+    held = orders.filter(F.size("line_items") > 0).groupBy("source").agg(F.min_by(facts, "file_id").alias("facts"))
+    joined = pairs
+    for side in ("1", "2"):
+        joined = joined.join(held.select(F.col("source").alias(f"source{side}"), F.col("facts").alias(f"f{side}")), f"source{side}")
+    same = [
+        F.coalesce(F.col(f"f1.{fact}") == F.col(f"f2.{fact}"), F.lit(False)).alias(name)
+        for fact, name in zip(("number", "customer", "date", "items"), FACTORS, strict=True)
+    ]
+    flagged = joined.select("source1", "source2", "text_similarity", *same)
+    return flagged.withColumn("factors", sum((F.col(name).cast("int") for name in FACTORS), F.lit(0)))

@@ -175,3 +175,19 @@ def po_number_conflicts(orders: DataFrame) -> DataFrame:
         )
         .filter((F.col("orders") >= 2) & (F.col("variants") >= 2))
     )
+
+
+def customer_demand_by_month(orders: DataFrame) -> DataFrame:
+    """``customer, month, units, orders``: what each customer has due in each month.
+
+    Takes one row per order.  Orders without items or without a delivery date
+    are left out; a missing quantity adds nothing.  Each order is summed in its
+    own row, so the grouping needs no distinct count.
+    """
+    units = F.aggregate(
+        "line_items", F.lit(0).cast("bigint"), lambda n, item: n + F.coalesce(item["quantity"], F.lit(0).cast("bigint"))
+    )
+    due = orders.filter(F.col("delivery_date").isNotNull() & (F.size("line_items") > 0)).select(
+        "customer", F.trunc("delivery_date", "month").alias("month"), units.alias("units")
+    )
+    return due.groupBy("customer", "month").agg(F.sum("units").alias("units"), F.count("*").alias("orders"))

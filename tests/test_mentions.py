@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from orderlens.functions.extract import delivery_date, primary_items
-from orderlens.operators.entities import entity_mentions
+from orderlens.operators import extraction as ex
+from orderlens.operators.entities import entity_mentions, with_any_mentions, without_spans
 
 TEXT = """March 5, 2026
 Purchase note
@@ -31,3 +32,15 @@ def test_repeated_mentions_keep_their_own_places(spark):
     gathered = found.groupBy("file_id").agg(F.collect_list(F.struct("start", "label", "text")).alias("m"))
     dated = docs.join(gathered, "file_id").select(delivery_date(F.col("text"), F.col("m")).alias("d")).first()
     assert str(dated.d) == "2026-03-05"
+
+
+def test_rules_stand_in_only_where_the_model_gave_no_span(spark):
+    docs = spark.createDataFrame([(1, TEXT), (2, TEXT), (3, "Best,\nZoe")], "file_id long, text string")
+    spans = spark.createDataFrame([(1, 0, "ORG", "March")], "file_id long, start int, label string, text string")
+    rules = without_spans(docs, spans)
+    assert {(r.file_id, str(r.delivery_date)) for r in ex.delivery_dates(rules).collect()} == {
+        (2, "2026-03-05"), (3, "None"),
+    }
+    assert {tuple(r) for r in ex.customers(rules).collect()} == {(2, "Ada Quill"), (3, "Zoe")}
+    dates = {r.file_id: str(r.delivery_date) for r in ex.delivery_dates(with_any_mentions(docs, spans)).collect()}
+    assert dates == {1: "None", 2: "2026-03-05", 3: "None"}
