@@ -16,6 +16,7 @@ from orderlens.operators import entities as ents
 from orderlens.operators import evaluation as ev
 from orderlens.operators import extraction as ex
 from orderlens.operators import listing as ls
+from orderlens.operators import products
 from orderlens.operators import similarity as sim
 from orderlens.operators import summaries as sm
 from orderlens.plans import pipelines as pipes
@@ -347,10 +348,8 @@ def duplicate_report(
     spark: SparkSession, folder: str, t: float = 0.8, out: str | None = None
 ) -> DataFrame:
     """Matching pairs with texts and bands, written as the duplicates report."""
-    corpus, counts, weights = _corpus(spark, folder)
-    report = sim.duplicate_report(sim.similarity_join(counts, weights, t), corpus)
-    nested = pipes.nest_duplicates(report)
-    return pipes.flatten_duplicates(pipes.write_report(nested, output_folder(spark, "duplicate_report", out)))
+    path = output_folder(spark, "duplicate_report", out)
+    return pipes.flatten_duplicates(pipes.report_duplicates(order_rows(spark, folder), path, threshold=t))
 
 
 def duplicate_groups(spark: SparkSession, folder: str, t: float = 0.8) -> DataFrame:
@@ -390,6 +389,18 @@ def multi_factor_duplicates(spark: SparkSession, folder: str, t: float = 0.8) ->
     return sim.multi_factor_duplicates(similarity_join(spark, folder, t), order_rows(spark, folder))
 
 
+def score_entity_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """How far rule-based mentions find what the entity model found."""
+    return ents.score_mentions(of.documents(_files(spark, folder)), _spans(spark, folder))
+
+
+def similar_products(spark: SparkSession, folder: str, edits: int = 2) -> DataFrame:
+    """Item names within a few edits of one another, over all order lines."""
+    require_checkpoint_dir(spark)
+    orders = ex.order_items(of.documents(_files(spark, folder)))
+    return products.similar_products(orders.select(F.inline("line_items")), edits)
+
+
 # --- whole runs and reports ------------------------------------------------
 
 
@@ -416,6 +427,12 @@ def process_order_files(spark: SparkSession, folder: str, out: str | None = None
     )
 
 
+def process_record_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return pipes.process_record_orders(
+        load_table(spark, folder, "po_records"), output_folder(spark, "process_record_orders", out)
+    )
+
+
 def write_evaluation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     return pipes.write_evaluation(_scoring(spark, folder), output_folder(spark, "write_evaluation", out))
 

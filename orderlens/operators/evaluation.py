@@ -422,134 +422,107 @@ def _plain(col: Column) -> Column:
 FIELD_LABELS = {"po_number": "PO Number", "customer": "Customer", "delivery_date": "Delivery Date"}
 
 
-def document_results(aligned: DataFrame, extras: DataFrame) -> DataFrame:
-    """Per labelled document: verdict map, ordered error messages, item counts.
+def _judged_items(truth: Column, predicted: Column) -> Column:
+    """Each truth item with its flags and the last predicted item of its code."""
 
-    Every contribution (verdicts, messages, item flags) is written as rows of
-    one long table keyed by ``source`` and reduced by a single grouping, so
-    each document's messages are sorted within its own group.
-    """
-    fv = field_verdicts(aligned)
-    icv = item_count_verdicts(aligned)
-    details = item_match_details(aligned)
-
-    def part(
-        df: DataFrame,
-        verdict: Column | None = None,
-        rank: Column | None = None,
-        message: Column | None = None,
-        correct: Column | None = None,
-        missing: Column | None = None,
-    ) -> DataFrame:
-        null_int = F.lit(None).cast("int")
-        return df.select(
-            "source",
-            (verdict if verdict is not None else F.lit(None).cast("struct<key:string,value:string>")).alias("verdict"),
-            (
-                F.struct(*rank, message.alias("message"))
-                if rank is not None
-                else F.lit(None).cast("struct<r0:int,r1:int,r2:int,message:string>")
-            ).alias("error"),
-            (correct if correct is not None else F.lit(False)).alias("correct"),
-            (missing if missing is not None else null_int.cast("boolean")).alias("is_missing"),
-        )
+    def judge(t: Column) -> Column:
+        same_code = F.filter(predicted, lambda p: p["item_code"].eqNullSafe(t["item_code"]))
+        return F.struct(t.alias("expected"), F.size(same_code).alias("n"), F.try_element_at(same_code, F.lit(-1)).alias("got"))
 
-    def rank(a: Column, b: Column, c: Column) -> list[Column]:
-        return [a.cast("int").alias("r0"), b.cast("int").alias("r1"), c.cast("int").alias("r2")]
-
-    field_rank = F.when(F.col("field") == "po_number", 0).when(F.col("field") == "customer", 1).otherwise(2)
-    header_msg = F.concat(
-        F.when(F.col("field") == "po_number", F.lit(FIELD_LABELS["po_number"]))
-        .when(F.col("field") == "customer", F.lit(FIELD_LABELS["customer"]))
-        .otherwise(F.lit(FIELD_LABELS["delivery_date"])),
-        F.lit(": expected "),
-        _quoted(F.col("expected")),
-        F.lit(", got "),
-        _quoted(F.col("got")),
-    )
-    fv_values = fv.join(
-        _present(aligned).select(
-            "source",
-            *[F.col(f"t_{f}").cast("string").alias(f"t_{f}") for f in HEADER_FIELDS],
-            *[F.col(f"p_{f}").cast("string").alias(f"p_{f}") for f in HEADER_FIELDS],
-        ),
-        "source",
-    )
-    def pick(prefix: str) -> Column:
-        return (
-            F.when(F.col("field") == "po_number", F.col(f"{prefix}_po_number"))
-            .when(F.col("field") == "customer", F.col(f"{prefix}_customer"))
-            .otherwise(F.col(f"{prefix}_delivery_date"))
+    def flag(m: Column) -> Column:
+        found = m["n"] > 0
+        return F.struct(
+            m["expected"]["item_code"].alias("item_code"),
+            found.alias("found"),
+            (found & m["expected"]["quantity"].eqNullSafe(m["got"]["quantity"])).alias("correct_quantity"),
+            (found & _contains_either(m["expected"]["item_name"], m["got"]["item_name"])).alias("correct_name"),
+            m["expected"]["quantity"].alias("expected_quantity"),
+            m["got"]["quantity"].alias("extracted_quantity"),
+            m["expected"]["item_name"].alias("expected_name"),
+            m["got"]["item_name"].alias("extracted_name"),
         )
 
-    fv_values = fv_values.withColumn("expected", pick("t")).withColumn("got", pick("p"))
+    return F.transform(F.transform(truth, judge), flag)
 
-    parts = [
-        part(aligned, missing=F.col("is_missing")),
-        part(fv, verdict=F.struct(F.col("field").alias("key"), F.col("verdict").alias("value"))),
-        part(
-            fv_values.filter(F.col("verdict") == "incorrect"),
-            rank=rank(F.lit(0), field_rank, F.lit(0)),
-            message=header_msg,
-        ),
-        part(
-            icv.filter(~F.col("correct")),
-            rank=rank(F.lit(1), F.lit(0), F.lit(0)),
-            message=F.concat(
-                F.lit("Line item count: expected "), _plain(F.col("expected")),
-                F.lit(", got "), _plain(F.col("got")),
-            ),
-        ),
-        part(details.filter(F.col("fully_correct")), correct=F.lit(True)),
-        part(
-            details.filter(F.col("found") & ~F.col("correct_quantity")),
-            rank=rank(F.lit(2), F.col("truth_pos"), F.lit(0)),
-            message=F.concat(
-                F.lit("Quantity mismatch for "), _plain(F.col("item_code")),
-                F.lit(": expected "), _plain(F.col("expected_quantity")),
-                F.lit(", got "), _plain(F.col("extracted_quantity")),
+
+def _item_messages(m: Column) -> Column:
+    """What is wrong with one truth item; NULL where nothing is."""
+    code = _plain(m["item_code"])
+    return F.array(
+        F.when(~m["found"], F.concat(F.lit("Missing item: "), code)),
+        F.when(
+            m["found"] & ~m["correct_quantity"],
+            F.concat(
+                F.lit("Quantity mismatch for "), code, F.lit(": expected "), _plain(m["expected_quantity"]),
+                F.lit(", got "), _plain(m["extracted_quantity"]),
             ),
         ),
-        part(
-            details.filter(F.col("found") & ~F.col("correct_name")),
-            rank=rank(F.lit(2), F.col("truth_pos"), F.lit(1)),
-            message=F.concat(
-                F.lit("Item name mismatch for "), _plain(F.col("item_code")),
-                F.lit(": expected "), _quoted(F.col("expected_name")),
-                F.lit(", got "), _quoted(F.col("extracted_name")),
+        F.when(
+            m["found"] & ~m["correct_name"],
+            F.concat(
+                F.lit("Item name mismatch for "), code, F.lit(": expected "), _quoted(m["expected_name"]),
+                F.lit(", got "), _quoted(m["extracted_name"]),
             ),
         ),
-        part(
-            details.filter(~F.col("found")),
-            rank=rank(F.lit(2), F.col("truth_pos"), F.lit(0)),
-            message=F.concat(F.lit("Missing item: "), _plain(F.col("item_code"))),
-        ),
-        part(
-            extras,
-            rank=rank(F.lit(3), F.col("line_pos"), F.lit(0)),
-            message=F.concat(F.lit("Extra item: "), _plain(F.col("item_code"))),
-        ),
-    ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    grouped = long.groupBy("source").agg(
-        F.max("is_missing").alias("is_missing"),
-        F.collect_list("verdict").alias("verdicts"),
-        F.sort_array(F.collect_list("error")).alias("errs"),
-        F.count_if("correct").alias("correct_items"),
     )
-    errors = F.transform("errs", lambda e: e["message"])
-    return grouped.select(
-        "source",
-        "is_missing",
-        F.map_from_entries("verdicts").alias("results"),
-        errors.alias("errors"),
-        F.col("correct_items").cast("bigint").alias("correct_items"),
-        F.size(errors).alias("n_errors"),
+
+
+def document_details(aligned: DataFrame) -> DataFrame:
+    """Per labelled document: verdict map, ordered error messages, item counts and items.
+
+    An aligned row holds all that its result needs, so each document is judged
+    in its own row: no join and no shuffle.  ``items`` has the expected and the
+    extracted values of every truth item.  A missing prediction is not judged.
+    """
+    present = ~F.col("is_missing")
+    truth = F.when(present, _items("t_line_items")).otherwise(F.array().cast(LINE_ITEMS))
+    predicted = _items("p_line_items")
+    verdicts, messages = [], []
+    for field, label in FIELD_LABELS.items():
+        expected, got = F.col(f"t_{field}"), F.col(f"p_{field}")
+        judged = {"customer": present & (expected != "Unknown"), "delivery_date": present & expected.isNotNull()}.get(
+            field, present
+        )
+        right = expected.eqNullSafe(got)
+        verdicts.append(
+            F.when(judged, F.struct(F.lit(field).alias("key"), F.when(right, "correct").otherwise("incorrect").alias("value")))
+        )
+        messages.append(
+            F.when(judged & ~right, F.concat(F.lit(f"{label}: expected "), _quoted(expected), F.lit(", got "), _quoted(got)))
+        )
+    n_true, n_found = F.size(truth), F.size(predicted)
+    messages.append(
+        F.when(
+            n_true != n_found,
+            F.concat(F.lit("Line item count: expected "), _plain(n_true), F.lit(", got "), _plain(n_found)),
+        )
+    )
+    extra = F.filter(predicted, lambda p: ~F.exists(truth, lambda t: t["item_code"].eqNullSafe(p["item_code"])))
+    extra_messages = F.transform(extra, lambda p: F.concat(F.lit("Extra item: "), _plain(p["item_code"])))
+    errors = F.filter(
+        F.concat(F.array(*messages), F.flatten(F.transform("items", _item_messages)), extra_messages), F.isnotnull
+    )
+    correct = F.filter("items", lambda m: m["correct_quantity"] & m["correct_name"])
+    return (
+        aligned.withColumn("items", _judged_items(truth, predicted))
+        .withColumn("errors", errors)
+        .select(
+            "source",
+            "is_missing",
+            F.map_from_entries(F.filter(F.array(*verdicts), F.isnotnull)).alias("results"),
+            "errors",
+            F.size(correct).cast("bigint").alias("correct_items"),
+            F.size("errors").alias("n_errors"),
+            "items",
+        )
     )
 
 
+def document_results(aligned: DataFrame) -> DataFrame:
+    """``source, is_missing, results, errors, correct_items, n_errors`` per labelled document."""
+    return document_details(aligned).drop("items")
+
+
 # --- reference SQL (DuckDB) over po_files, po_labels and po_predictions -----
 
 _ALIGNED_CTE = """

@@ -2,23 +2,23 @@
 
 Reports are folders of JSON Lines written with ``mode("overwrite")`` and
 NULL fields kept, so a rerun on the same input replaces them with the same
-rows.  Extraction runs once per run: the orders table is persisted and
-every report and count reads it.
+rows.  Extraction runs once per run: the orders report is written first and
+every other report and count reads it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators import entities as ents
 from orderlens.operators import evaluation as ev
 from orderlens.operators import extraction as ex
 from orderlens.operators import similarity as sim
 from orderlens.operators import summaries as sm
 from orderlens.plans.scoring import Scoring, document_sources
 from orderlens.sources import order_files as of
+from orderlens.sources.records import normalize_records
 from orderlens.sources.truth import read_truth
 
 REPORTS = ("orders", "duplicates", "item_summary")
@@ -61,47 +61,37 @@ def write_report(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
-@dataclass
-class ProcessingRun:
-    """The outputs of one processing run, built from a single extraction."""
-
-    documents: DataFrame
-    orders: DataFrame
-    lines: DataFrame
-    duplicates: DataFrame
-    item_summary: DataFrame
-
-    @classmethod
-    def build(
-        cls, files: DataFrame, spans: DataFrame | None, threshold: float = 0.8
-    ) -> "ProcessingRun":
-        docs = ex.with_mentions(of.documents(files), spans)
-        orders = ex.orders(docs).persist()
-        lines = ex.order_lines(orders)
-        corpus, counts, weights = sim.corpus_weights(orders)
-        corpus, counts, weights = corpus.persist(), counts.persist(), weights.persist()
-        duplicates = sim.duplicate_report(sim.similarity_join(counts, weights, threshold), corpus)
-        return cls(
-            documents=of.read_order_files(files),
-            orders=orders.select("file_id", *ex.ORDER_COLUMNS),
-            lines=lines,
-            duplicates=duplicates,
-            item_summary=sm.item_summary(lines),
-        )
-
-    def write(self, out: str) -> dict[str, int]:
-        """Write the three reports below ``out``; return their row counts."""
-        reports = {
-            "orders": self.orders,
-            "duplicates": nest_duplicates(self.duplicates),
-            "item_summary": self.item_summary,
-        }
-        counts = {}
-        for name, df in reports.items():
-            path = f"{out.rstrip('/')}/{name}"
-            write_json(df, path)
-            counts[name] = df.sparkSession.read.schema(df.schema).json(path).count()
-        return counts
+def report_duplicates(orders: DataFrame, path: str, key: str = "file_id", threshold: float = 0.8) -> DataFrame:
+    """Write the duplicates report of ``orders`` and return its rows, in report form.
+
+    Where several orders have one name, the text of the smallest ``key`` is compared.
+    """
+    corpus = [d.persist() for d in sim.corpus_weights(orders, key)]
+    texts, counts, weights = corpus
+    pairs = sim.duplicate_report(sim.similarity_join(counts, weights, threshold), texts)
+    report = write_report(nest_duplicates(pairs), path)
+    for held in corpus:
+        held.unpersist()
+    return report
+
+
+def write_processing(orders: DataFrame, out: str, key: str = "file_id") -> dict[str, DataFrame]:
+    """Overwrite the three reports of a processing run below ``out``; return their rows.
+
+    The orders are written first and read again for the rest, so texts are
+    extracted once and a lost executor costs no second extraction.
+    """
+    out = out.rstrip("/")
+    written = write_report(orders, f"{out}/orders")
+    return {
+        "orders": written,
+        "duplicates": report_duplicates(written, f"{out}/duplicates", key),
+        "item_summary": write_report(sm.item_summary(ex.order_lines(written, key)), f"{out}/item_summary"),
+    }
+
+
+def _listed_orders(files: DataFrame, spans: DataFrame | None) -> DataFrame:
+    return ex.extract_orders(ex.with_mentions(of.documents(files), spans))
 
 
 def write_reports(
@@ -111,9 +101,9 @@ def write_reports(
 
     Returns ``report, row_count`` for each report written.
     """
-    counts = ProcessingRun.build(files, spans).write(out)
+    written = write_processing(_listed_orders(files, spans), out)
     return spark.createDataFrame(
-        [(name, counts[name]) for name in REPORTS], "report string, row_count bigint"
+        [(name, written[name].count()) for name in REPORTS], "report string, row_count bigint"
     )
 
 
@@ -125,14 +115,13 @@ def process_order_files(
     Columns: ``documents_read, orders, order_lines, duplicate_pairs,
     item_codes``.  Empty input gives zeros and empty, typed reports.
     """
-    run = ProcessingRun.build(files, spans)
-    written = run.write(out)
+    written = write_processing(_listed_orders(files, spans), out)
     row = (
-        run.documents.count(),
-        written["orders"],
-        run.lines.count(),
-        written["duplicates"],
-        written["item_summary"],
+        of.read_order_files(files).count(),
+        written["orders"].count(),
+        ex.order_lines(written["orders"]).count(),
+        written["duplicates"].count(),
+        written["item_summary"].count(),
     )
     return spark.createDataFrame(
         [row],
@@ -141,6 +130,38 @@ def process_order_files(
     )
 
 
+def process_order_folder(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The whole processing job over text files below ``root``, with its three reports.
+
+    Dates and customers come from rule-based mentions, as no model has read
+    these files.  Returns the orders without their texts; of files with the
+    same name, the one in the smallest folder is compared for duplicates.
+    """
+    docs = of.decoded(of.read_text_folder(spark, root)).withColumn("mentions", ents.rule_mentions(F.col("text")))
+    orders = ex.orders(docs).select("folder", *ex.ORDER_COLUMNS)
+    return write_processing(orders, out, "folder")["orders"].drop("raw_text")
+
+
+def process_record_orders(records: DataFrame, out: str, index: str = "rec_index") -> DataFrame:
+    """The whole processing job over loose records, with its three reports.
+
+    Returns one row per record: its order without the text, and ``duplicates``,
+    the other names whose texts are similar to that of its own name.
+    """
+    docs = normalize_records(records, index).withColumnRenamed("document_content", "text")
+    orders = ex.extract_orders(docs.withColumn("mentions", ents.rule_mentions(F.col("text"))), index)
+    written = write_processing(orders, out, index)
+    one, other = F.col("po1.source"), F.col("po2.source")
+    sides = F.array(F.struct(one.alias("source"), other.alias("like")), F.struct(other.alias("source"), one.alias("like")))
+    similar = written["duplicates"].select(F.inline(sides)).groupBy("source").agg(
+        F.array_sort(F.collect_set("like")).alias("duplicates")
+    )
+    return written["orders"].drop("raw_text").join(similar, "source", "left").select(
+        index, "source", "po_number", "customer", "delivery_date", "line_items",
+        F.coalesce("duplicates", F.array().cast("array<string>")).alias("duplicates"),
+    )
+
+
 def run_counts(
     files: DataFrame, spans: DataFrame | None, labels: DataFrame, threshold: float = 0.8
 ) -> DataFrame:
@@ -203,13 +224,14 @@ def write_evaluation(scoring: Scoring, out: str) -> DataFrame:
     """Overwrite the evaluation summary and per-document details below ``out``.
 
     ``<out>/summary`` holds one JSON object with an ``extraction`` key;
-    ``<out>/details`` holds one object per labelled document.  Returns the
+    ``<out>/details`` holds one object per labelled document, with the expected
+    and extracted values of its items.  Returns the
     per-field and overall metrics.
     """
     aligned = scoring.aligned.persist()
     scoring.__dict__["aligned"] = aligned
     write_json(_summary(scoring), f"{out.rstrip('/')}/summary")
-    write_json(scoring.document_results, f"{out.rstrip('/')}/details")
+    write_json(scoring.document_details, f"{out.rstrip('/')}/details")
     return metric_rows(scoring)
 
 

@@ -92,9 +92,13 @@ class Scoring:
     def metrics_by_model_version(self) -> DataFrame:
         return ev.metrics_by_model_version(self.aligned, self.observations)
 
+    @cached_property
+    def document_details(self) -> DataFrame:
+        return ev.document_details(self.aligned)
+
     @cached_property
     def document_results(self) -> DataFrame:
-        return ev.document_results(self.aligned, self.extra_items)
+        return ev.document_results(self.aligned)
 
 
 def label_coverage(files: DataFrame, labels: DataFrame, predictions: DataFrame) -> DataFrame:

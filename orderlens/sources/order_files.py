@@ -8,11 +8,18 @@ kept, unlike Spark's own file sources, which skip them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import decode_utf8, is_blank, normalize_newlines
-from orderlens.schemas import ORDER_FILE
+from orderlens.session import require_checkpoint_dir
+
+FILES_AT_ONCE = 64
 
 
 def order_file_rows(files: DataFrame) -> DataFrame:
@@ -30,7 +37,12 @@ def documents(files: DataFrame) -> DataFrame:
 
     Columns: ``file_id, folder, source, modified_at, text``.
     """
-    return order_file_rows(files).select(
+    return decoded(order_file_rows(files))
+
+
+def decoded(files: DataFrame) -> DataFrame:
+    """Like :func:`documents`, for rows that are known to be distinct ``.txt`` files."""
+    return files.select(
         "file_id",
         "folder",
         F.col("file_name").alias("source"),
@@ -71,32 +83,65 @@ def quarantine_bad_files(files: DataFrame) -> DataFrame:
     )
 
 
-def read_text_folder(spark: SparkSession, path: str, glob: str = "*.txt") -> DataFrame:
-    """Read every matching file directly in ``path`` as one document row.
+def _entries(spark: SparkSession, root: str) -> DataFrame:
+    """What lies below ``root``: ``folder, name, is_folder, length, modified``.
 
-    Not recursive.  Columns follow the listing table (``file_id`` is a
-    stable hash of the path, ``length`` the byte size), so every job that
-    reads listing rows also reads a folder.  Spark's binary file source
-    keeps bytes as they are; decoding happens in :func:`documents`.
+    Folders are listed level by level, those of one level in parallel.
     """
-    raw = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "false")
-        .load(path)
-    )
-    name = F.element_at(F.split(F.col("path"), "/"), -1)
-    folder = F.regexp_replace(F.col("path"), "/[^/]*$", "")
-    return raw.select(
-        F.xxhash64("path").alias("file_id"),
-        folder.alias("folder"),
-        name.alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("length"),
-        F.col("content"),
-    )
 
+    def children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, top = FileSystem.from_uri(root)
+        for rows in batches:
+            for folder in rows["folder"]:
+                found = store.get_file_info(FileSelector(f"{top}/{folder}" if folder else top))
+                yield pd.DataFrame(
+                    [(folder, f.base_name, f.type == FileType.Directory, f.size or 0, f.mtime_ns // 1000) for f in found],
+                    columns=["folder", "name", "is_folder", "length", "modified"],
+                )
+
+    require_checkpoint_dir(spark)
+    levels, folders = [], spark.createDataFrame([("",)], "folder string")
+    while not levels or not folders.isEmpty():
+        level = folders.repartition("folder").mapInPandas(
+            children, "folder string, name string, is_folder boolean, length long, modified long"
+        ).checkpoint()
+        levels.append(level)
+        folders = level.filter("is_folder").select(
+            F.when(F.col("folder") == "", F.col("name")).otherwise(F.concat_ws("/", "folder", "name")).alias("folder")
+        )
+    return reduce(DataFrame.unionByName, levels)
+
+
+def read_text_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``*.txt`` file below ``root`` as one listing row, whatever its name.
+
+    Spark's own file sources skip names that start with ``_`` or ``.``, so the
+    executors list and read the files themselves.  ``root`` is an absolute path
+    or a URI that Arrow can open, and all executors must see it.  Columns follow
+    the listing table: ``folder`` is relative to ``root`` (empty for ``root``
+    itself) and ``file_id`` is a hash of the path below it.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, top = FileSystem.from_uri(root)
+
+        def content(path: str) -> bytes:
+            with store.open_input_file(f"{top}/{path}") as file:
+                return file.read()
 
-def empty_order_files(spark: SparkSession) -> DataFrame:
-    """An empty listing table with the declared schema."""
-    return spark.createDataFrame([], ORDER_FILE)
+        for rows in batches:
+            for at in range(0, len(rows), FILES_AT_ONCE):
+                some = rows.iloc[at : at + FILES_AT_ONCE]
+                yield some.assign(content=[content(path) for path in some["path"]])
+
+    path = F.when(F.col("folder") == "", F.col("name")).otherwise(F.concat_ws("/", "folder", "name"))
+    files = _entries(spark, root).filter(~F.col("is_folder") & F.col("name").endswith(".txt")).select(
+        "folder", F.col("name").alias("file_name"), "length", "modified", path.alias("path")
+    )
+    # Folders differ in size; their files are dealt out evenly before they are read.
+    dealt = files.repartition("path")
+    schema = "folder string, file_name string, length long, modified long, path string, content binary"
+    return dealt.mapInPandas(read, schema).select(
+        F.xxhash64("path").alias("file_id"), "folder", "file_name",
+        F.timestamp_micros("modified").cast("timestamp_ntz").alias("modified_at"), "length", "content",
+    )
