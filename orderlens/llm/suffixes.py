@@ -14,8 +14,8 @@ run covers.
   copied passage.  One stretch of each kind is sent to where the others are,
   and their windows are compared one by one.
 
-An anchor with very many kinds of stretches is dealt out over several groups,
-each of which compares a share of the windows, chosen by their hashes.
+An anchor with very many kinds of stretches is not compared in one place.  Each
+of its windows becomes a row of its own, and windows are counted by their hashes.
 """
 
 from __future__ import annotations
@@ -106,15 +106,14 @@ def _cut(window: int):
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor().decompress
-        names = ["anchor", "part", "groups", "whole", "times", "key", "first", "stretch"]
+        names = ["anchor", "whole", "times", "key", "first", "stretch"]
         for rows in batches:
             out: list[tuple] = []
             for key, packed, wanted in zip(rows["key"], rows["packed"], rows["wanted"], strict=True):
                 data = unpack(packed)
                 for w in wanted:
                     stretch = data[w["first"] : w["last"] + window]
-                    for part in range(w["groups"]):
-                        out.append((w["anchor"], part, w["groups"], w["whole"], w["times"], key, w["first"], stretch))
+                    out.append((w["anchor"], w["whole"], w["times"], key, w["first"], stretch))
                     if len(out) >= ROWS_AT_ONCE:
                         yield pd.DataFrame(out, columns=names)
                         out = []
@@ -123,18 +122,57 @@ def _cut(window: int):
     return cut
 
 
+def _window_hashes(stretch: bytes, window: int) -> np.ndarray:
+    digest = xxhash.xxh3_64_intdigest
+    return np.array([digest(stretch[p : p + window]) for p in range(len(stretch) - window + 1)], np.uint64)
+
+
+def _stretches_of(anchors: np.ndarray, window: int):
+    """All stretches that belong to some of ``anchors``, found anew in the texts."""
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["anchor", "whole", "key", "first", "stretch"]
+        for rows in batches:
+            out: list[tuple] = []
+            for key, text in zip(rows["key"], rows["text"], strict=True):
+                data = text.encode()
+                first, last, anchor, whole = runs(data, window)
+                for i in np.flatnonzero(np.isin(anchor, anchors)).tolist():
+                    out.append((anchor[i], whole[i], key, first[i], data[first[i] : last[i] + window]))
+                    if len(out) >= ROWS_AT_ONCE:
+                        yield pd.DataFrame(out, columns=names)
+                        out = []
+            yield pd.DataFrame(out, columns=names)
+
+    return pick
+
+
+def _windows(window: int):
+    """Every window of each stretch as a row."""
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for at in range(0, len(rows), 100):
+                some = rows[at : at + 100]
+                hashes = [_window_hashes(s, window).view(np.int64) for s in some["stretch"]]
+                sizes = [len(h) for h in hashes]
+                out = some[["anchor", "times", "key", "first"]].loc[some.index.repeat(sizes)]
+                start = out.pop("first") + np.concatenate([np.arange(n) for n in sizes])
+                yield out.assign(start=start, hash=np.concatenate(hashes))
+
+    return split
+
+
 def _compare(window: int):
     """Repeated windows among stretches that share an anchor, group by group."""
 
-    def settle(group: list[tuple], part: int, groups: int) -> Iterator[tuple]:
-        digest = xxhash.xxh3_64_intdigest
+    def settle(group: list[tuple]) -> Iterator[tuple]:
         hashes, owners, places = [], [], []
         for i, (_, _, _, stretch) in enumerate(group):
-            own = np.array([digest(stretch[p : p + window]) for p in range(len(stretch) - window + 1)], np.uint64)
-            mine = np.flatnonzero(own % np.uint64(groups) == part) if groups > 1 else np.arange(len(own))
-            hashes.append(own[mine])
-            places.append(mine)
-            owners.append(np.full(len(mine), i))
+            own = _window_hashes(stretch, window)
+            hashes.append(own)
+            places.append(np.arange(len(own)))
+            owners.append(np.full(len(own), i))
         _, kind, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
         again = count[kind] > 1
         owner, place = np.concatenate(owners)[again], np.concatenate(places)[again]
@@ -154,17 +192,17 @@ def _compare(window: int):
         at, group, seen = None, [], set()
         for rows in batches:
             out = []
-            for anchor, part, groups, whole, times, key, first, stretch in rows.itertuples(index=False):
-                if (anchor, part, groups) != at:
+            for anchor, whole, times, key, first, stretch in rows.itertuples(index=False):
+                if anchor != at:
                     if len(group) > 1:
-                        out += settle(group, *at[1:])
-                    at, group, seen = (anchor, part, groups), [], set()
+                        out += settle(group)
+                    at, group, seen = anchor, [], set()
                 if whole not in seen:
                     seen.add(whole)
                     group.append((times, key, first, stretch))
             yield pd.DataFrame(out, columns=["key", "start", "stop"])
         if len(group) > 1:
-            yield pd.DataFrame(settle(group, *at[1:]), columns=["key", "start", "stop"])
+            yield pd.DataFrame(settle(group), columns=["key", "start", "stop"])
 
     return compare
 
@@ -183,6 +221,23 @@ def _merged(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), start, add)
 
 
+def _counted(texts: DataFrame, anchors: np.ndarray, window: int) -> DataFrame:
+    """Repeated windows of anchors with very many kinds of stretches, counted by their hashes."""
+    found = texts.mapInPandas(
+        _stretches_of(anchors, window), "anchor long, whole long, key binary, first int, stretch binary"
+    )
+    kinds = found.groupBy("anchor", "whole").agg(
+        F.count("*").alias("times"), F.first(F.struct("key", "first", "stretch")).alias("one")
+    )
+    windows = kinds.select("anchor", "times", "one.*").checkpoint().mapInPandas(
+        _windows(window), "anchor long, times long, key binary, start int, hash long"
+    )
+    again = windows.groupBy("anchor", "hash").agg(F.count("*").alias("n")).filter("n > 1").select("anchor", "hash")
+    return windows.filter("times = 1").join(again, ["anchor", "hash"], "left_semi").select(
+        "key", "start", (F.col("start") + window).alias("stop")
+    )
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """``key, spans``: the byte ranges to remove from each text that has any.
 
@@ -203,31 +258,29 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "key", F.col("first").alias("start"), (F.col("last") + window).alias("stop")
     )
     # Anchors with several kinds of stretches: their windows are compared.
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").checkpoint()
     wanted = (
-        kinds.join(several, "anchor")
+        kinds.join(several.filter(F.col("kinds") <= KINDS_PER_GROUP), "anchor")
         .groupBy("one.id", "one.key")
         .agg(
             F.collect_list(
-                F.struct(
-                    "anchor", "whole", "times", F.col("one.first").alias("first"), F.col("one.last").alias("last"),
-                    (F.floor(F.col("kinds") / KINDS_PER_GROUP) + 1).cast("int").alias("groups"),
-                )
+                F.struct("anchor", "whole", "times", F.col("one.first").alias("first"), F.col("one.last").alias("last"))
             ).alias("wanted")
         )
     )
     packed = texts.select("id", "key", _packed("text").alias("packed"))
     stretches = packed.join(wanted, [packed.id.eqNullSafe(wanted.id), packed.key == wanted.key]).select(
         packed.key, "packed", "wanted"
-    ).mapInPandas(
-        _cut(window),
-        "anchor long, part int, groups int, whole long, times long, key binary, first int, stretch binary",
-    )
+    ).mapInPandas(_cut(window), "anchor long, whole long, times long, key binary, first int, stretch binary")
     compared = (
-        stretches.repartition("anchor", "part")
-        .sortWithinPartitions("anchor", "part")
+        stretches.repartition("anchor")
+        .sortWithinPartitions("anchor")
         .mapInPandas(_compare(window), "key binary, start int, stop int")
     )
+    # There is at most one such anchor for every KINDS_PER_GROUP kinds of stretches.
+    crowded = [r["anchor"] for r in several.filter(F.col("kinds") > KINDS_PER_GROUP).select("anchor").collect()]
+    if crowded:
+        compared = compared.unionByName(_counted(texts.select("key", "text"), np.array(crowded, np.int64), window))
     return (
         sure.unionByName(compared)
         .groupBy("key")

@@ -51,3 +51,31 @@ def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "x" * 30 + "y" * 500)] * 2 + [(None, "z")], "doc_id long, text string")
     assert sorted(len(r.kept) for r in suffixes.remove_repeats(docs).collect()) == [0, 0, 1]
     assert suffixes.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_no_group_holds_all_stretches_of_a_common_passage(spark, monkeypatch):
+    most, compare = 20, suffixes._compare
+
+    def watched(window):
+        inner = compare(window)
+
+        def check(batches):
+            def passed():
+                held = Counter()
+                for rows in batches:
+                    held.update(rows["anchor"])
+                    assert max(held.values(), default=0) <= most
+                    yield rows
+
+            yield from inner(passed())
+
+        return check
+
+    monkeypatch.setattr(suffixes, "KINDS_PER_GROUP", most)
+    monkeypatch.setattr(suffixes, "_compare", watched)
+    rng = random.Random(5)
+    passage = "".join(rng.choices("abcdef", k=100))
+    texts = ["".join(rng.choices("abcdef", k=90)) + passage + "".join(rng.choices("abcdef", k=90)) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept) for r in suffixes.remove_repeats(docs, window=80).collect()}
+    assert [got[i] for i in range(len(texts))] == by_hand(texts, 80)
