@@ -13,8 +13,8 @@ and each class has its own limit.  Among tokens that pass easily nearly all
 are random, and random ones spread evenly over the p-values; what the counts
 hold beyond that is structured.  The limit is the lowest at which at most a
 set share of the accepted tokens is structured (Storey's estimate turned
-round).  Only these counts, at most ``len(LENGTHS) * BINS`` rows, reach
-Spark's driver.
+round).  Equal tokens count once, however often they were copied.  Only these
+counts, at most ``len(LENGTHS) * BINS`` rows, reach Spark's driver.
 """
 
 from __future__ import annotations
@@ -132,15 +132,22 @@ def candidates(text: str, known: list[Span]) -> Iterator[tuple[int, int, int, fl
             yield start, end, sum(end - start >= n for n in LENGTHS) - 1, p
 
 
+def _hashed(token: str) -> int:
+    return int.from_bytes(hashlib.blake2b(token.encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def limits(docs: DataFrame, text_col: str = "text", false_share: float = FALSE_SHARE) -> list[float]:
     """For each length class, the p-value from which tokens count as random."""
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<struct<token:bigint,bin:int>>")
     def bins(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(
                 [
-                    [k * BINS + min(int(p * BINS), BINS - 1) for _, _, k, p in candidates(t, known_spans(t))]
+                    [
+                        {"token": _hashed(t[a:b]), "bin": k * BINS + min(int(p * BINS), BINS - 1)}
+                        for a, b, k, p in candidates(t, known_spans(t))
+                    ]
                     for t in texts.fillna("")
                 ],
                 dtype=object,
@@ -148,7 +155,8 @@ def limits(docs: DataFrame, text_col: str = "text", false_share: float = FALSE_S
 
     # Only texts with a long token are handed to Python here.
     long_tokens = docs.filter(F.col(text_col).rlike(r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20}"))
-    rows = long_tokens.select(F.explode(bins(F.col(text_col))).alias("bin")).groupBy("bin").count().collect()
+    tokens = long_tokens.select(F.inline(bins(F.col(text_col)))).groupBy("token").agg(F.min("bin").alias("bin"))
+    rows = tokens.groupBy("bin").count().collect()
     counts = {r["bin"]: r["count"] for r in rows}
     out = []
     for k in range(len(LENGTHS)):

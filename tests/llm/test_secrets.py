@@ -30,3 +30,13 @@ def test_digest_of_spans(spark, tmp_path):
     assert one.spans == "assign:0:13" and one.n_assign == 1
     assert one.base_sha256 == hashlib.sha256(b"assign:0:13").hexdigest()
     assert two.spans == "" and two.base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_copies_do_not_move_the_limits(spark):
+    rng = random.Random(8)
+    # Made up for the test.
+    keys = ["".join(rng.choices(secrets.ENCODINGS["base62"], k=40)) for _ in range(500)]
+    copied = next(k for k in keys if 0.15 < (secrets.randomness(k) or 0) < 0.25)
+    docs = spark.createDataFrame([(f"see {k} there",) for k in keys], "text string")
+    copies = spark.range(3000).selectExpr(f"concat('copy ', id, ' of {copied} here') as text")
+    assert secrets.limits(docs.union(copies)) == secrets.limits(docs)
