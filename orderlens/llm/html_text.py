@@ -26,9 +26,17 @@ from pyspark.sql import functions as F
 
 from orderlens.sources.tables import load_table
 
+ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
+# A head ends where something follows that cannot stand in one, with or without a closing tag.
+HEAD = (
+    r"<head\b[^>]*>(?:\s+|<!--.*?(?:-->|\Z)|</?(?:meta|link|base)\b[^>]*>|"
+    + "|".join(rf"<{t}\b[^>]*>.*?(?:</{t}\s*>|\Z)" for t in ("title", "script", "style", "noscript", "template"))
+    + ")*+"
+)
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
+    rf"{HEAD}|<!--.*?(?:-->|\Z)|<svg\b{ATTRIBUTES}/>"
+    r"|<(script|style|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"|<(?P<closing>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>{ATTRIBUTES})>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -90,9 +98,9 @@ def blocks(page: str | None) -> list[Block]:
             parts.append(page[at : m.start()])
             linked += in_link * (m.start() - at)
         at = m.end()
-        if m[3] is None:
+        if m["tag"] is None:
             continue
-        tag, closing = m[3].lower(), bool(m[2])
+        tag, closing = m["tag"].lower(), bool(m["closing"])
         if tag in INLINE:
             if tag == "a":
                 in_link = not closing
@@ -107,7 +115,7 @@ def blocks(page: str | None) -> list[Block]:
         elif tag not in VOID:
             if tag in SELF_ENDING and stack and stack[-1][0] == tag:
                 stack.pop()
-            stack.append((tag, _names(tag, m[4])))
+            stack.append((tag, _names(tag, m["attributes"])))
     parts.append(page[at:])
     end()
     return out

@@ -68,3 +68,17 @@ def test_pages_keep_their_rows(spark):
     got = sorted((r.page_id, r.text) for r in html_text.main_text(pages).collect())
     assert got == [(1, "Old walls The river runs north.")] * 2 + [(2, ""), (3, "")]
     assert html_text.main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<p>one <svg class=i/> two</p><p>three</p>", ["one two", "three"]),
+        ("<p>one <svg><path d='x'/>icon</svg> two</p>", ["one two"]),
+        ("<html><head><title>t</title><script>'<p>'</script><meta name=x><body><p>one</p>", ["one"]),
+        ("<head><link href=x><style>p {}</style><h1>one</h1><p>two", ["one", "two"]),
+        ("<head><title>t</title></head><header>one</header>", ["one"]),
+    ],
+)
+def test_skipped_elements_end_where_they_should(page, texts):
+    assert [t for t, _, _ in html_text.blocks(page)] == texts
