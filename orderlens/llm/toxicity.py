@@ -35,12 +35,12 @@ LOOKALIKES = {
 }
 LETTER = r"[^\W\d_]"
 WORD = re.compile(LETTER + "+")
+WRITTEN = r"(?:[^\W_]|[@$!|+€£*#])"
 DISGUISED = re.compile(
-    rf"(?<!\w)(?:{LETTER}(?:[ .\-_*]{LETTER}){{3,}}(?!\w)"  # letters set apart
-    rf"|(?=[^\s]{{0,40}}?{LETTER})(?=[^\s]{{0,40}}?[0-9@$!|+€£*#])[\w@$!|+€£*#]*{LETTER}[\w@$!|+€£*#]*"  # look-alikes
-    rf"|{LETTER}*({LETTER})\1\1{LETTER}*)"  # repeated letters
+    rf"(?<!\w)(?:(?P<apart>{WRITTEN}(?:[ .\-_*]{WRITTEN}){{3,}})(?!\w)"  # letters or look-alikes set apart
+    rf"|(?=[^\s]{{0,40}}?{LETTER})(?=[^\s]{{0,40}}?[0-9@$!|+€£*#])[\w@$!|+€£*#]*{LETTER}[\w@$!|+€£*#]*)"  # look-alikes
 )
-REPEATED = re.compile(r"(.)\1\1")
+REPEATED = re.compile(r"(.)\1")
 # Symbols after a word are punctuation, not letters.
 ORNAMENTS = "*#$!|+€£@"
 BEGINNINGS = (4, 5, 6, 7)
@@ -132,18 +132,16 @@ BETWEEN = np.isin(np.arange(1 << 16), [ord(c) for c in " .-_*"])
 
 
 def may_be_disguised(text: str) -> bool:
-    """Whether a text has a run, look-alike or lone letters that a disguise needs."""
+    """Whether a text has a look-alike or lone letters that a disguise needs."""
     u = np.frombuffer(text.encode("utf-16-le", "surrogatepass"), np.uint16)
     if len(u) < 3:
         return False
     letter, swapped = LETTERS[u], SWAPPED[u]
     if ((letter[1:] & swapped[:-1]) | (letter[:-1] & swapped[1:])).any():
         return True
-    same = (u[1:] == u[:-1]) & letter[1:]
-    if (same[1:] & same[:-1]).any():
-        return True
-    apart = letter[:-1] & BETWEEN[u[1:]]
-    return len(u) > 6 and bool((apart[:-5] & apart[2:-3] & apart[4:-1] & letter[6:]).any())
+    written = letter | swapped
+    apart = written[:-1] & BETWEEN[u[1:]]
+    return len(u) > 6 and bool((apart[:-5] & apart[2:-3] & apart[4:-1] & written[6:]).any())
 
 
 class Restorer:
@@ -156,10 +154,13 @@ class Restorer:
     def words(self, text: str | None) -> set[str]:
         text = text or ""
         found = set(WORD.findall(text.lower()))
+        tokens = {w for w in found if REPEATED.search(w)}
         for m in DISGUISED.finditer(text) if may_be_disguised(text) else ():
-            token = m[0].rstrip(ORNAMENTS)
-            if token.isalpha() and not REPEATED.search(token):
-                continue
+            # Of characters set apart, every second one is a separator.
+            token = (m[0][::2] if m["apart"] else m[0]).rstrip(ORNAMENTS).lower()
+            if WORD.search(token) and (m["apart"] or not token.isalpha()):
+                tokens.add(token)
+        for token in tokens:
             if len(self.known) > 100_000:
                 self.known.clear()
             if token not in self.known:

@@ -70,6 +70,11 @@ def test_pages_keep_their_rows(spark):
     assert html_text.main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text", ["b l 0 r g h", "so b.l.0.r.g.h", "blloorgh", "b l l 0 r g h", "BL00RGHH!", "b*l*o*r*g*h"])
+def test_combined_disguises_are_restored(text):
+    assert "blorgh" in toxicity.Restorer({}).words(text)
+
+
 @pytest.mark.parametrize(
     "page, texts",
     [
