@@ -34,8 +34,8 @@ FEATURES = tuple(LEAST_SPREAD)
 CORE_SHARE = 0.75
 STEPS = 4
 SMALL_GROUP = 40
-# Squared distance beyond which a vector is an outlier.
-MAX_DISTANCE = 40.0
+# Squared distance beyond which a vector is an outlier: the 99.9 % point of chi-squared with a degree of freedom a feature.
+MAX_DISTANCE = 20.515
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

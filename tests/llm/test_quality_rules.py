@@ -43,3 +43,17 @@ def test_counts_and_verdicts(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality_rules.judge(docs).count() == 0
+
+
+def test_a_moderate_share_of_symbols_is_an_outlier(spark):
+    rng = random.Random(4)
+    words = ["river", "stone", "of", "the", "quiet", "mill", "a", "was", "turning", "north", "walls", "green"]
+    texts = [rng.choices(words, k=200) for _ in range(300)]
+    # Made up for the test: a symbol after every third or fourth word.
+    marked = [[w + "%" * (i % n == 0) for i, w in enumerate(t)] for n in (3, 4) for t in texts[:5]]
+    rows = [(i, " ".join(t), "en", "a") for i, t in enumerate(texts + marked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = quality_rules.judge(docs).collect()
+    assert all(r.kept for r in got if r.doc_id < 300)
+    between = [r.kept for r in got if 20.6 < r.distance < 40]
+    assert between and not any(between)
