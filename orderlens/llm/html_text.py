@@ -52,6 +52,8 @@ PATH_BUCKETS, WORD_BUCKETS, MEASURES = 256, 32, 5
 WIDTH = PATH_BUCKETS + WORD_BUCKETS + MEASURES
 HIDDEN = 12
 PAGES_AT_ONCE = 256
+# Blocks that are held at once, filled-up ones included; a longer page is read alone.
+BLOCKS_AT_ONCE = 16_384
 SAMPLE_PAGES, TRAINING_PAGES, STEPS = 100, 1000, 480
 
 # How sites name the parts of a page.
@@ -153,8 +155,11 @@ def new_weights(seed: int = 0) -> Weights:
     return out | {"v": rng.normal(0, 0.3, 2 * HIDDEN + 1).astype(np.float32)}
 
 
-def _read(gates: np.ndarray, u: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-    """States of one direction. ``gates``: time, page, 4 * HIDDEN; masked steps keep the state."""
+def _read(gates: np.ndarray, u: np.ndarray, mask: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+    """States of one direction, and for learning what led to them.
+
+    ``gates``: time, page, 4 * HIDDEN; masked steps keep the state.
+    """
     h = c = np.zeros((gates.shape[1], HIDDEN), np.float32)
     states, trace = np.empty((*gates.shape[:2], HIDDEN), np.float32), []
     for t in range(len(gates)):
@@ -165,7 +170,8 @@ def _read(gates: np.ndarray, u: np.ndarray, mask: np.ndarray) -> tuple[np.ndarra
         m = mask[t][:, None]
         cell = f * c + i * g
         squashed = np.tanh(cell)
-        trace.append((i, f, o, g, c, h, squashed, m))
+        if learning:
+            trace.append((i, f, o, g, c, h, squashed, m))
         c, h = m * cell + (1 - m) * c, m * o * squashed + (1 - m) * h
         states[t] = h
     return states, trace
@@ -198,9 +204,11 @@ def _stack(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def _both(weights: Weights, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray, list, list]:
-    ahead, seen = _read(x @ weights["wf"], weights["uf"], mask)
-    back, seen_back = _read((x @ weights["wb"])[::-1], weights["ub"], mask[::-1])
+def _both(
+    weights: Weights, x: np.ndarray, mask: np.ndarray, learning: bool = False
+) -> tuple[np.ndarray, np.ndarray, list, list]:
+    ahead, seen = _read(x @ weights["wf"], weights["uf"], mask, learning)
+    back, seen_back = _read((x @ weights["wb"])[::-1], weights["ub"], mask[::-1], learning)
     states = np.concatenate([ahead, back[::-1], np.ones((*mask.shape, 1), np.float32)], 2)
     return _sigmoid(states @ weights["v"]), states, seen, seen_back
 
@@ -209,8 +217,10 @@ def label(weights: Weights, pages: list[np.ndarray]) -> list[np.ndarray]:
     """For each page, whether each block belongs to the article."""
     out: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
     order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: len(pages[i]))
-    for at in range(0, len(order), PAGES_AT_ONCE):
-        chosen = order[at : at + PAGES_AT_ONCE]
+    while order:
+        # From the longest page down, as many as fit beside it.
+        fit = min(PAGES_AT_ONCE, max(1, BLOCKS_AT_ONCE // len(pages[order[-1]])))
+        chosen, order = order[-fit:], order[:-fit]
         chances = _both(weights, *_stack([pages[i] for i in chosen]))[0]
         for k, i in enumerate(chosen):
             out[i] = chances[: len(pages[i]), k] > 0.5
@@ -278,7 +288,7 @@ def train(texts: list[str], seed: int = 0, steps: int = STEPS) -> Weights:
         want = np.zeros_like(mask)
         for k, (_, labels) in enumerate(chosen):
             want[: len(labels), k] = labels
-        chances, states, seen, seen_back = _both(weights, x, mask)
+        chances, states, seen, seen_back = _both(weights, x, mask, learning=True)
         miss = (chances - want) * mask / mask.sum()
         d_states = miss[:, :, None] * weights["v"]
         gates, uf = _read_back(d_states[:, :, :HIDDEN], weights["uf"], seen)
@@ -313,11 +323,15 @@ def main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            out = []
-            for at in range(0, len(batch), PAGES_AT_ONCE):
-                found = [blocks(p) for p in batch[at : at + PAGES_AT_ONCE]]
+            out, found, held = [], [], 0
+            for i, page in enumerate(batch, 1):
+                found.append(blocks(page))
+                held += len(found[-1])
+                if i < len(batch) and len(found) < PAGES_AT_ONCE and held < BLOCKS_AT_ONCE:
+                    continue
                 kept = label(weights, [vectors(b) for b in found])
                 out += [" ".join(b[0] for b, k in zip(f, keep, strict=True) if k) for f, keep in zip(found, kept, strict=True)]
+                found, held = [], 0
             yield pd.Series(out, dtype=object)
 
     return pages.withColumn("text", extract(F.col(html_col)))

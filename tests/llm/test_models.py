@@ -87,3 +87,11 @@ def test_combined_disguises_are_restored(text):
 )
 def test_skipped_elements_end_where_they_should(page, texts):
     assert [t for t, _, _ in html_text.blocks(page)] == texts
+
+
+def test_a_long_page_does_not_stretch_the_others(monkeypatch):
+    sizes, stack = [], html_text._stack
+    monkeypatch.setattr(html_text, "_stack", lambda pages: sizes.append(len(pages) * max(map(len, pages))) or stack(pages))
+    pages = [html_text.vectors([("a b", ("<td>",), 0)] * n) for n in [*[5] * 60, 20_000, 0]]
+    assert [len(x) for x in html_text.label(html_text.new_weights(), pages)] == [len(p) for p in pages]
+    assert max(sizes) == 20_000
