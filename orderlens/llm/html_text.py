@@ -128,16 +128,22 @@ def _bucket(name: str, buckets: int) -> int:
     return zlib.crc32(name.encode("utf-8", "surrogatepass")) % buckets
 
 
+# Names that made layouts can teach; others would only add noise, the more the deeper a page is.
+KNOWN = frozenset("<body> <p> <div> <li> <h1> <h2> <h3> <blockquote> <pre> <td> page wrapper container".split()).union(
+    *(_names(*tag.partition(" ")[::2]) for names in ARTICLE + OTHER for tag in names.split("|"))
+)
+
+
 def vectors(found: list[Block]) -> np.ndarray:
     """One row for each block."""
     x = np.zeros((len(found), WIDTH), np.float32)
     for i, (text, path, linked) in enumerate(found):
-        # The innermost names of a path say most; a deep path stays as short.
-        for name in path[-12:]:
+        for name in KNOWN.intersection(path):
             x[i, _bucket(name, PATH_BUCKETS)] = 1
-        words = text[:200].lower().split()
-        for word in words[:12]:
-            x[i, PATH_BUCKETS + _bucket(word, WORD_BUCKETS)] += 0.1
+        # A long block weighs as much as one of twelve words.
+        words = text.lower().split()
+        found_in = np.bincount([_bucket(w, WORD_BUCKETS) for w in words], minlength=WORD_BUCKETS)
+        x[i, PATH_BUCKETS:-MEASURES] = found_in * (0.1 * min(1, 12 / len(words)))
         n = len(text)
         x[i, -MEASURES:] = min(n, 1000) / 1000, min(linked / n, 1), n < 40, text[-1] in ".!?", 1
     return x
@@ -232,7 +238,8 @@ def layout(rng: random.Random, texts: list[str]) -> tuple[str, list[int]]:
     page, labels = ["<body>"], []
 
     def wrapped(names: str, inner: list[str]) -> None:
-        tags = names.split("|")
+        # Wrappers without a meaning stand in all parts of a page.
+        tags = names.split("|") + ["div"] * rng.choice([0, 0, 1, 3])
         page.extend(f"<{t}>" for t in tags)
         page.extend(inner)
         page.extend(f"</{t.split()[0]}>" for t in reversed(tags))
@@ -253,7 +260,7 @@ def layout(rng: random.Random, texts: list[str]) -> tuple[str, list[int]]:
 
     def part(names: str) -> None:
         """The article, which may hold foreign parts."""
-        tags = names.split("|")
+        tags = names.split("|") + ["div"] * rng.choice([0, 0, 1, 3])
         page.extend(f"<{t}>" for t in tags)
         for k in range(rng.choice([1, 2, 3, 5, 9, 16])):
             if rng.random() < 0.06:

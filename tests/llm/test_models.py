@@ -95,3 +95,11 @@ def test_a_long_page_does_not_stretch_the_others(monkeypatch):
     pages = [html_text.vectors([("a b", ("<td>",), 0)] * n) for n in [*[5] * 60, 20_000, 0]]
     assert [len(x) for x in html_text.label(html_text.new_weights(), pages)] == [len(p) for p in pages]
     assert max(sizes) == 20_000
+
+
+def test_names_far_out_on_the_path_count(weights):
+    inner = '<div class="row wide grid flex">' * 4
+    text = "<p>The river runs past old stone walls and a quiet mill.</p>" * 3
+    page = f"<article>{inner}{text}{'</div>' * 4}</article><aside>{inner}{text}{'</div>' * 4}</aside>"
+    (kept,) = html_text.label(weights, [html_text.vectors(html_text.blocks(page))])
+    assert kept.tolist() == [True] * 3 + [False] * 3
