@@ -7,11 +7,10 @@ fingerprints meeting at a variant lie within ``2r`` bits of one another, so
 linking each to the next in order joins them without forming all pairs, and
 no variant can gather more fingerprints than a ball holds (2,081 for r = 2).
 
-Most fingerprints have no partner.  They are set aside first, again by
-meeting in the middle: of the two 32-bit halves of a linked pair, one differs
-in at most ``r`` bits, so that half shares a variant within ``ceil(r / 2)``
-bits.  A fingerprint whose halves meet no other has no partner at all, and
-emits no ball.
+Few fingerprints need that many variants.  Of the two 32-bit halves of a linked
+pair, one differs in at most ``r`` bits, so the halves meet first, again in the
+middle, at variants within ``ceil(r / 2)`` bits.  Where few fingerprints meet, they
+are compared at once.  Only those that meet many others emit their whole ball.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ from orderlens.sources.tables import load_table
 
 SEED = 42
 CHUNK = 1 << 15
+FEW = 64
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -75,8 +75,11 @@ def _masks(bits: range, radius: int) -> np.ndarray:
     return np.array(masks, np.uint64).view(np.int64)
 
 
-def may_have_partner(prints: DataFrame, radius: int) -> DataFrame:
-    """Distinct fingerprints of which a half comes near another's half."""
+def half_meetings(prints: DataFrame, radius: int, few: int) -> DataFrame:
+    """``fp, n, before`` wherever halves of fingerprints come within ``radius`` bits.
+
+    ``n`` fingerprints meet there; ``before`` holds up to ``few - 1`` of those before ``fp``.
+    """
     near = -(-radius // 2)
     low, high = _masks(range(32), near), _masks(range(32, 64), near)
     keys = prints.select("fp", F.explode(F.lit(low)).alias("m")).select(
@@ -86,29 +89,42 @@ def may_have_partner(prints: DataFrame, radius: int) -> DataFrame:
             "fp", F.lit(1).alias("half"), F.shiftright(F.col("fp").bitwiseXOR(F.col("m")), 32).alias("key")
         )
     )
-    shared = keys.groupBy("half", "key").agg(F.count("*").alias("n")).filter("n > 1")
-    return keys.join(shared, ["half", "key"], "left_semi").select("fp").distinct()
+    met = Window.partitionBy("half", "key")
+    return keys.select(
+        "fp",
+        F.count("*").over(met).alias("n"),
+        F.collect_list("fp").over(met.orderBy("fp").rowsBetween(1 - few, -1)).alias("before"),
+    ).filter("n > 1")
 
 
-def links(prints: DataFrame, max_bits: int) -> DataFrame:
+def links(prints: DataFrame, max_bits: int, few: int = FEW) -> DataFrame:
     """``src, dst``: links whose components are those of all pairs within ``max_bits``.
 
-    ``prints`` holds distinct fingerprints ``fp``; ``max_bits`` is even.
+    ``prints`` holds distinct fingerprints ``fp``; ``max_bits`` is even.  ``few`` is how
+    many fingerprints may meet at a half to be compared there; it changes no component.
     """
     if max_bits % 2 or not 0 <= max_bits <= 8:
         raise ValueError("max_bits must be 0, 2, 4, 6 or 8")
     radius = max_bits // 2
-    ball = may_have_partner(prints, radius).select(
+    spark = prints.sparkSession
+    require_checkpoint_dir(spark)
+    close = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits
+
+    met = half_meetings(prints, radius, few).select(
+        "fp",
+        (F.col("n") > few).alias("crowded"),
+        F.filter("before", lambda b: F.bit_count(F.col("fp").bitwiseXOR(b)) <= max_bits).alias("linked"),
+    ).filter("crowded or size(linked) > 0").checkpoint()
+    direct = met.filter("not crowded").select(F.col("fp").alias("src"), F.explode("linked").alias("dst"))
+
+    # A set number of tasks: the few rows that go in become thousands of times as many.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ball = met.filter("crowded").select("fp").distinct().repartition(tasks, "fp").select(
         "fp", F.explode(F.lit(_masks(range(64), radius))).alias("m")
     ).select("fp", F.col("fp").bitwiseXOR(F.col("m")).alias("variant"))
-    before = F.lag("fp").over(Window.partitionBy("variant").orderBy("fp"))
-    return (
-        ball.select("fp", before.alias("dst"))
-        .filter("dst is not null")
-        .select(F.col("fp").alias("src"), "dst")
-        .distinct()
-        .filter(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
-    )
+    last = F.lag("fp").over(Window.partitionBy("variant").orderBy("fp"))
+    through = ball.select(F.col("fp").alias("src"), last.alias("dst")).filter("dst is not null").filter(close)
+    return direct.unionByName(through).distinct()
 
 
 def near_duplicates(
@@ -123,11 +139,17 @@ def near_duplicates(
     """
     require_checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
-    firsts = prints.groupBy("fp").agg(F.min(id_col).alias("first")).checkpoint()
-    linked = connected_components(links(firsts.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    placed = firsts.join(linked, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    least = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = placed.join(least, "component").select("fp", "component_id")
+    # Nodes are ordered by their smallest id, so the least node names its component.
+    firsts = prints.groupBy("fp").agg(F.min(id_col).alias("first")).select(
+        "fp", F.struct(F.col("first").isNull().alias("none"), "first", "fp").alias("node")
+    ).checkpoint()
+    edges = links(firsts.select("fp"), max_bits)
+    for end in ("src", "dst"):
+        edges = edges.join(firsts.select(F.col("fp").alias(end), F.col("node").alias(f"{end}_node")), end)
+    linked = connected_components(edges.select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst")))
+    named = firsts.join(linked.select("node.fp", "component"), "fp", "left").select(
+        "fp", F.coalesce("component", "node")["first"].alias("component_id")
+    )
     return prints.join(named, "fp").select(
         id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )

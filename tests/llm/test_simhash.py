@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 import xxhash
 
 from orderlens.llm import simhash
@@ -51,14 +52,15 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert len(set(want.values())) < len(want) - 10
 
 
-def test_links_reach_random_neighbours_at_every_distance(spark):
+@pytest.mark.parametrize("few", [1, 6, 64])
+def test_links_reach_random_neighbours_at_every_distance(spark, few):
     rng = random.Random(3)
     prints = set()
     for _ in range(40):
         centre = rng.getrandbits(64)
         prints |= {centre} | {centre ^ sum(1 << b for b in rng.sample(range(64), k)) for k in range(1, 7)}
     signed = {p - (1 << 64) if p >> 63 else p: p for p in prints}
-    edges = simhash.links(spark.createDataFrame([(s,) for s in signed], "fp long"), 4).collect()
+    edges = simhash.links(spark.createDataFrame([(s,) for s in signed], "fp long"), 4, few).collect()
     group = {p: p for p in signed}
     for _ in range(20):
         for e in edges:
@@ -73,3 +75,9 @@ def test_empty_table_and_repeated_rows(spark):
     assert simhash.near_duplicates(none).count() == 0
     twice = spark.createDataFrame([(7, "a b c"), (7, "a b c")], "doc_id long, text string")
     assert [r.component_id for r in simhash.near_duplicates(twice).collect()] == [7, 7]
+
+
+def test_a_null_id_names_no_group_with_other_ids(spark):
+    rows = [(None, "a b c"), (9, "a b c"), (None, "x y z")]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), str(r.component_id)) for r in got) == [("9", "9"), ("None", "9"), ("None", "None")]
