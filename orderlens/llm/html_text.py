@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.sampling import drawn
 from orderlens.sources.tables import load_table
 
 ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
@@ -314,9 +315,10 @@ def train(texts: list[str], seed: int = 0, steps: int = STEPS) -> Weights:
 
 
 def sample_texts(pages: DataFrame, html_col: str = "html") -> list[str]:
-    """Block texts of at most ``SAMPLE_PAGES`` pages, the same at every run."""
-    chosen = pages.select(F.col(html_col).alias("page")).filter("page is not null").orderBy(F.xxhash64("page"), "page")
-    texts = [text for r in chosen.limit(SAMPLE_PAGES).collect() for text, _, _ in blocks(r["page"])]
+    """Block texts of about ``SAMPLE_PAGES`` different pages, the same at every run."""
+    there = pages.select(F.col(html_col).alias("page")).filter("page is not null")
+    chosen = there.filter(drawn("page", SAMPLE_PAGES / max(there.count(), 1))).distinct()
+    texts = [text for page in sorted(r["page"] for r in chosen.collect()) for text, _, _ in blocks(page)]
     return texts or ["A page without text."]
 
 

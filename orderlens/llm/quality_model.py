@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.sampling import drawn
 from orderlens.sources.tables import load_table
 
 # Shapes of bytes: space, line end, lower case, upper case, digit, stop, comma, other mark, symbol, non-ASCII.
@@ -144,15 +145,13 @@ def train(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROW
                 }
             )
 
-    share = min(1.0, sample_rows / sum(counts.values()))
-    sample = docs.select(F.col(text_col).alias("text")).filter(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share)
-    ).distinct()
-    drawn = sample.mapInPandas(sums, "features binary, chance double").collect()
-    if not drawn:
-        return np.zeros(BUCKETS + STATS)
-    features = np.stack([np.frombuffer(r["features"], np.float32) for r in drawn])
-    return fit(features, np.array([r["chance"] for r in drawn]))
+    texts = docs.select(F.col(text_col).alias("text"))
+    sample = texts.filter(drawn("text", sample_rows / sum(counts.values()))).distinct()
+    rows = sample.mapInPandas(sums, "features binary, chance double").collect()
+    if not rows:
+        raise ValueError(f"no text was drawn from {sum(counts.values())} rows")
+    features = np.stack([np.frombuffer(r["features"], np.float32) for r in rows])
+    return fit(features, np.array([r["chance"] for r in rows]))
 
 
 def score(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:

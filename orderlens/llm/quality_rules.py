@@ -5,7 +5,8 @@ come first.  Documents that pass are compared, as vectors of transformed
 shares, with the others of their language and source: a minimum covariance
 determinant estimate finds the centre and spread of the most concentrated
 three quarters, and a document whose Mahalanobis distance from it is too large
-is rejected.  Estimates are means and products summed per group, so a group
+is rejected.  Small groups lean on the estimate over all documents, the more so the
+smaller they are.  Estimates are means and products summed per group, so a group
 of any size is combined before it is shuffled.
 """
 
@@ -33,7 +34,8 @@ LEAST_SPREAD = {"word_length": 0.3, "symbols": 0.06, "marks": 0.08, "capitals":
 FEATURES = tuple(LEAST_SPREAD)
 CORE_SHARE = 0.75
 STEPS = 4
-SMALL_GROUP = 40
+# So many documents does the estimate over all documents count for in each group's own.
+LEAN = 40
 # Squared distance beyond which a vector is an outlier: the 99.9 % point of chi-squared with a degree of freedom a feature.
 MAX_DISTANCE = 20.515
 
@@ -127,8 +129,15 @@ def _vector() -> dict[str, Column]:
     }
 
 
-def _estimate(rows: DataFrame) -> DataFrame:
-    """Centre ``m_i`` and Cholesky factor ``l_i_j`` of each group's covariance.
+Prior = dict[str, float]
+
+
+def _leaning(own: Column, n: Column, prior: Prior | None, name: str) -> Column:
+    return own if prior is None else (n * own + LEAN * F.lit(prior[name])) / (n + LEAN)
+
+
+def _estimate(rows: DataFrame, prior: Prior | None) -> DataFrame:
+    """Centre ``m_i``, covariance ``c_i_j`` and its Cholesky factor ``l_i_j`` of each group.
 
     The least spreads are added on the diagonal, so groups in which a feature
     never varies have a factor too.
@@ -136,7 +145,9 @@ def _estimate(rows: DataFrame) -> DataFrame:
     n = range(len(FEATURES))
     means = [F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)]
     products = [F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c_{i}_{j}") for i in n for j in range(i + 1)]
-    out = rows.groupBy("group").agg(*means, *products)
+    out = rows.groupBy("group").agg(F.count("*").alias("n"), *means, *products)
+    for name in [c for c in out.columns if c[:2] in ("m_", "c_")]:
+        out = out.withColumn(name, _leaning(F.col(name), F.col("n"), prior, name))
     for j in n:
         for i in range(j, len(FEATURES)):
             rest = F.col(f"c_{i}_{j}")
@@ -144,12 +155,12 @@ def _estimate(rows: DataFrame) -> DataFrame:
                 rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             value = F.sqrt(rest + LEAST_SPREAD[FEATURES[i]] ** 2) if i == j else rest / F.col(f"l_{j}_{j}")
             out = out.withColumn(f"l_{i}_{j}", value)
-    return out.drop(*(f"c_{i}_{j}" for i in n for j in range(i + 1)))
+    return out.drop("n")
 
 
 def _measured(rows: DataFrame, estimate: DataFrame) -> DataFrame:
-    """Rows with their squared Mahalanobis ``distance`` from the group's centre."""
-    out = rows.join(estimate, "group")
+    """Rows with their squared Mahalanobis ``distance`` from the group's centre, if it has one."""
+    out = rows.join(estimate, "group", "left")
     for i, name in enumerate(FEATURES):
         z = F.col(name) - F.col(f"m_{i}")
         for k in range(i):
@@ -165,14 +176,20 @@ def _core(measured: DataFrame) -> DataFrame:
     return measured.join(edge, "group").filter("distance <= edge").drop("edge", "distance")
 
 
-def robust_estimates(vectors: DataFrame) -> DataFrame:
+def robust_estimates(vectors: DataFrame, prior: Prior | None = None) -> DataFrame:
     """Minimum-covariance-determinant estimate of each ``group``.
 
     Starts from the rows closest to the medians; each step keeps the closest
     three quarters and estimates anew, which never raises the determinant.
+    With ``prior``, the estimate over all rows, every group leans on it as if it
+    had ``LEAN`` more rows of that kind.
     """
+    n = F.count("*")
     medians = vectors.groupBy("group").agg(
-        *[F.percentile_approx(f, 0.5, 1000).alias(f"m_{i}") for i, f in enumerate(FEATURES)]
+        *[
+            _leaning(F.percentile_approx(f, 0.5, 1000), n, prior, f"m_{i}").alias(f"m_{i}")
+            for i, f in enumerate(FEATURES)
+        ]
     )
     start = medians.withColumns(
         {
@@ -183,7 +200,7 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     )
     estimate = start.checkpoint()
     for _ in range(STEPS):
-        estimate = _estimate(_core(_measured(vectors, estimate))).checkpoint()
+        estimate = _estimate(_core(_measured(vectors, estimate)), prior).checkpoint()
     return estimate
 
 
@@ -194,9 +211,7 @@ def judge(
 
     ``base_failed``: under 20 words, or over 30 % of them in repeated windows.
     Other rows are kept unless their vector is an outlier in its language and
-    source; NULLs there are a value of their own.  Languages and sources with
-    under 40 rows are judged together, and all rows are kept if those are
-    under 40 too.
+    source; NULLs there are a value of their own.
     """
     require_checkpoint_dir(docs.sparkSession)
     counted = text_counts(
@@ -210,17 +225,11 @@ def judge(
         F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
     )
     rows = counted.withColumn("base_failed", failed).withColumns(_vector()).checkpoint()
-    large = rows.filter("not base_failed").groupBy("own").agg(F.count("*").alias("n")).filter(F.col("n") >= SMALL_GROUP)
-    grouped = rows.join(large.select("own", F.lit(True).alias("large")), "own", "left").withColumn(
-        "group", F.when(F.col("large"), F.to_json("own")).otherwise(F.lit("small groups"))
-    ).drop("own", "large")
+    grouped = rows.withColumn("group", F.to_json("own")).drop("own")
     vectors = grouped.filter("not base_failed").select("group", *FEATURES)
-    enough = vectors.groupBy("group").agg(F.count("*").alias("n")).filter(F.col("n") >= SMALL_GROUP).select("group")
-    estimates = robust_estimates(vectors.join(enough, "group", "left_semi"))
-    unmeasured = grouped.join(estimates.select("group"), "group", "left_anti").withColumn(
-        "distance", F.lit(None).cast("double")
-    )
-    measured = _measured(grouped, estimates).unionByName(unmeasured)
+    # One row of a few numbers: the estimate over all documents.
+    overall = robust_estimates(vectors.withColumn("group", F.lit(""))).first()
+    measured = _measured(grouped, robust_estimates(vectors, overall and overall.asDict()))
     return measured.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).alias("kept"),

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.sampling import drawn
 from orderlens.sources.tables import load_table
 
 # Characters written in place of letters.
@@ -35,10 +36,11 @@ LOOKALIKES = {
 }
 LETTER = r"[^\W\d_]"
 WORD = re.compile(LETTER + "+")
-WRITTEN = r"(?:[^\W_]|[@$!|+€£*#])"
+SWAP = r"[0-9@$!|+€£*#]"
+WRITTEN = rf"(?:{LETTER}|{SWAP})"
 DISGUISED = re.compile(
     rf"(?<!\w)(?:(?P<apart>{WRITTEN}(?:[ .\-_*]{WRITTEN}){{3,}})(?!\w)"  # letters or look-alikes set apart
-    rf"|(?=[^\s]{{0,40}}?{LETTER})(?=[^\s]{{0,40}}?[0-9@$!|+€£*#])[\w@$!|+€£*#]*{LETTER}[\w@$!|+€£*#]*)"  # look-alikes
+    rf"|[^\W\d]*+{SWAP}(?:\w|{SWAP})*+)"  # words with look-alikes, however far in
 )
 REPEATED = re.compile(r"(.)\1")
 # Symbols after a word are punctuation, not letters.
@@ -226,9 +228,8 @@ def train(
         for batch in batches:
             yield pd.Series([sorted(entries(restorer.words(t))) for t in batch], dtype=object)
 
-    share = min(1.0, SAMPLE_ROWS / max(marked.count(), 1))
-    drawn = marked.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * share))
-    sample = texts.join(drawn, "id").groupBy(F.xxhash64("text").alias("doc")).agg(
+    chosen = marked.filter(drawn("id", SAMPLE_ROWS / max(marked.count(), 1)))
+    sample = texts.join(chosen, "id").groupBy(F.xxhash64("text").alias("doc")).agg(
         F.max("label").alias("label"), F.first("text").alias("text")
     )
     held = sample.select("doc", "label", F.explode(found("text")).alias("entry")).checkpoint()

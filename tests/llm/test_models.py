@@ -5,6 +5,7 @@ import random
 import pytest
 
 from orderlens.llm import html_text, quality_model, toxicity
+from orderlens.llm.sampling import drawn
 
 PLAIN = "the river runs past a quiet mill and turns north where old stone walls keep out wind from green fields".split()
 RUDE = ("blorgh", "snarfik")
@@ -75,6 +76,22 @@ def test_combined_disguises_are_restored(text):
     assert "blorgh" in toxicity.Restorer({}).words(text)
 
 
+def test_look_alikes_far_into_a_word_are_seen():
+    # A made-up word with its first look-alike after 60 letters.
+    assert "stone" * 12 + "blorgh" in toxicity.Restorer({}).words("so " + "stone" * 12 + "bl0rgh, yes")
+
+
+def test_the_smallest_shares_still_draw_rows(spark):
+    rows = spark.range(20_000_000)
+    assert 2 <= rows.filter(drawn("id", 6e-7)).count() <= 40
+    assert rows.limit(50).filter(drawn("id", 3.0)).count() == 50
+
+
+def test_few_pages_are_sampled_from_many(spark):
+    pages = spark.range(4000).selectExpr("concat('<p>', id % 3000, '</p>') as html")
+    assert 50 <= len(html_text.sample_texts(pages)) <= 200
+
+
 @pytest.mark.parametrize(
     "page, texts",
     [

@@ -57,3 +57,14 @@ def test_a_moderate_share_of_symbols_is_an_outlier(spark):
     assert all(r.kept for r in got if r.doc_id < 300)
     between = [r.kept for r in got if 20.6 < r.distance < 40]
     assert between and not any(between)
+
+
+def test_junk_of_a_small_source_goes_and_its_documents_stay(spark):
+    rng = random.Random(6)
+    words = ["river", "stone", "of", "the", "quiet", "mill", "a", "was", "turning", "north", "walls", "green"]
+    texts = [rng.choices(words, k=200) for _ in range(200)]
+    rows = [(i, " ".join(t), "en", "large" if i >= 3 else f"small {i % 2}") for i, t in enumerate(texts)]
+    # Made up for the test: a symbol after every word, in sources of one or two documents.
+    rows += [(1000 + i, " ".join(w + "%" for w in texts[i]), "en", f"small {i}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.judge(docs).collect() if not r.kept} == {1000, 1001, 1002}
