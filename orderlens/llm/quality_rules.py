@@ -136,7 +136,7 @@ def _leaning(own: Column, n: Column, prior: Prior | None, name: str) -> Column:
     return own if prior is None else (n * own + LEAN * F.lit(prior[name])) / (n + LEAN)
 
 
-def _estimate(rows: DataFrame, prior: Prior | None) -> DataFrame:
+def _estimate(rows: DataFrame, prior: Prior | None = None, by: tuple[str, ...] = ("group",)) -> DataFrame:
     """Centre ``m_i``, covariance ``c_i_j`` and its Cholesky factor ``l_i_j`` of each group.
 
     The least spreads are added on the diagonal, so groups in which a feature
@@ -145,7 +145,7 @@ def _estimate(rows: DataFrame, prior: Prior | None) -> DataFrame:
     n = range(len(FEATURES))
     means = [F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)]
     products = [F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c_{i}_{j}") for i in n for j in range(i + 1)]
-    out = rows.groupBy("group").agg(F.count("*").alias("n"), *means, *products)
+    out = rows.groupBy(*by).agg(F.count("*").alias("n"), *means, *products)
     for name in [c for c in out.columns if c[:2] in ("m_", "c_")]:
         out = out.withColumn(name, _leaning(F.col(name), F.col("n"), prior, name))
     for j in n:
@@ -158,9 +158,12 @@ def _estimate(rows: DataFrame, prior: Prior | None) -> DataFrame:
     return out.drop("n")
 
 
-def _measured(rows: DataFrame, estimate: DataFrame) -> DataFrame:
+def _measured(rows: DataFrame, estimate: DataFrame | Prior) -> DataFrame:
     """Rows with their squared Mahalanobis ``distance`` from the group's centre, if it has one."""
-    out = rows.join(estimate, "group", "left")
+    if isinstance(estimate, dict):
+        out = rows.withColumns({name: F.lit(value) for name, value in estimate.items()})
+    else:
+        out = rows.join(estimate, "group", "left")
     for i, name in enumerate(FEATURES):
         z = F.col(name) - F.col(f"m_{i}")
         for k in range(i):
@@ -176,6 +179,22 @@ def _core(measured: DataFrame) -> DataFrame:
     return measured.join(edge, "group").filter("distance <= edge").drop("edge", "distance")
 
 
+def overall_estimate(vectors: DataFrame) -> Prior | None:
+    """The estimate over all rows as a few numbers; None without rows."""
+    names = [f"m_{i}" for i in range(len(FEATURES))]
+    medians = [F.percentile_approx(f, 0.5, 1000).alias(m) for f, m in zip(FEATURES, names, strict=True)]
+    estimate = vectors.agg(*medians).first().asDict()
+    if estimate["m_0"] is None:
+        return None
+    estimate |= {f"l_{i}_{j}": 0.0 for i in range(len(FEATURES)) for j in range(i)}
+    estimate |= {f"l_{i}_{i}": LEAST_SPREAD[f] for i, f in enumerate(FEATURES)}
+    for _ in range(STEPS):
+        measured = _measured(vectors, estimate)
+        edge = measured.agg(F.percentile_approx("distance", CORE_SHARE, 1000)).first()[0]
+        estimate = _estimate(measured.filter(F.col("distance") <= edge), by=()).first().asDict()
+    return estimate
+
+
 def robust_estimates(vectors: DataFrame, prior: Prior | None = None) -> DataFrame:
     """Minimum-covariance-determinant estimate of each ``group``.
 
@@ -227,9 +246,7 @@ def judge(
     rows = counted.withColumn("base_failed", failed).withColumns(_vector()).checkpoint()
     grouped = rows.withColumn("group", F.to_json("own")).drop("own")
     vectors = grouped.filter("not base_failed").select("group", *FEATURES)
-    # One row of a few numbers: the estimate over all documents.
-    overall = robust_estimates(vectors.withColumn("group", F.lit(""))).first()
-    measured = _measured(grouped, robust_estimates(vectors, overall and overall.asDict()))
+    measured = _measured(grouped, robust_estimates(vectors, overall_estimate(vectors)))
     return measured.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).alias("kept"),
