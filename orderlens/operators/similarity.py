@@ -18,9 +18,12 @@ The all-pairs join uses prefix filtering, which loses no pair:
 3. If two documents reach cosine ``t``, their first shared term lies in both
    prefixes (Cauchy-Schwarz on the suffixes), so self-joining prefixes on
    term finds every such pair.
-4. Each joined row is tested at once: ``w1 * w2 + after1 * after2 >= t``, with
-   ``after`` the norm of the terms behind this one.  The first shared term of
-   a true pair passes.  What is left is scored exactly on full vectors.
+4. The joined terms of a pair are its first shared ones.  Their products plus a
+   bound on all that can follow, from the norms of the remaining terms, bound the
+   cosine from above.  Pairs that can still reach ``t`` are scored exactly.
+
+The list of documents under a frequent term is dealt into blocks, and each pair of
+blocks is joined on its own, so no task holds a whole list.
 
 Identical term vectors are collapsed before the join: each group of
 sources with the same ``(term, tf)`` multiset is represented by its
@@ -47,6 +50,9 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 # bits of a weight can never drop a pair that reaches the threshold.
 EPSILON = 1e-9
 
+# Documents under one term that are joined in one place.
+BLOCK_DOCS = 2000
+
 # Similarity bands: lower bounds (strict) and labels, highest first.
 BANDS: tuple[tuple[float, str], ...] = (
     (0.8, "Very high text similarity"),
@@ -137,12 +143,11 @@ def _clamp(score: Column) -> Column:
     return F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
 
 
-def score_pairs(pairs: DataFrame, weights: DataFrame, doc: str = "po_source") -> DataFrame:
-    """Exact cosine of given pairs ``source1, source2``.
+def shared_cosine(pairs: DataFrame, weights: DataFrame, doc: str = "po_source") -> DataFrame:
+    """Exact cosine of those pairs ``source1, source2`` that share a term.
 
     Each pair meets the first document's terms, then the second document's
     weight for the same term through an equi-join on ``(source2, term)``.
-    Pairs with no shared term (or a document without terms) score 0.
     """
     w1 = weights.select(
         F.col(doc).alias("source1"), "term", F.col("weight").alias("w1")
@@ -150,17 +155,20 @@ def score_pairs(pairs: DataFrame, weights: DataFrame, doc: str = "po_source") ->
     w2 = weights.select(
         F.col(doc).alias("source2"), "term", F.col("weight").alias("w2")
     )
-    dots = (
+    return (
         pairs.select("source1", "source2")
         .join(w1, "source1")
         .join(w2, ["source2", "term"])
         .groupBy("source1", "source2")
-        .agg(F.sum(F.col("w1") * F.col("w2")).alias("dot"))
+        .agg(_clamp(F.sum(F.col("w1") * F.col("w2"))).alias("text_similarity"))
     )
-    return pairs.select("source1", "source2").join(dots, ["source1", "source2"], "left").select(
-        "source1",
-        "source2",
-        _clamp(F.coalesce(F.col("dot"), F.lit(0.0))).alias("text_similarity"),
+
+
+def score_pairs(pairs: DataFrame, weights: DataFrame, doc: str = "po_source") -> DataFrame:
+    """Exact cosine of all given pairs; those without a shared term score 0."""
+    found = shared_cosine(pairs, weights, doc)
+    return pairs.select("source1", "source2").join(found, ["source1", "source2"], "left").select(
+        "source1", "source2", F.coalesce("text_similarity", F.lit(0.0)).alias("text_similarity")
     )
 
 
@@ -216,49 +224,72 @@ def vector_groups(counts: DataFrame, doc: str = "po_source") -> DataFrame:
 
 
 def prefix_postings(weights: DataFrame, t: float, doc: str = "po_source") -> DataFrame:
-    """Prefix terms of each document, with ``after``: the norm of its later terms.
+    """Prefix terms of each document, with the norms of what follows.
 
-    Terms are ordered rarest first by ``(df, term)``; the suffix sums run
-    over that order within each document's partition.
+    Terms are ordered rarest first by ``(df, term)``.  ``after`` is the norm of all
+    later terms, ``rest`` that of the terms behind the document's prefix.
     """
-    later = Window.partitionBy(doc).orderBy(F.col("df").desc(), F.col("term").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    whole = Window.partitionBy(doc)
+    later = whole.orderBy(F.col("df").desc(), F.col("term").desc()).rowsBetween(Window.unboundedPreceding, -1)
     squares = F.coalesce(F.sum(F.col("weight") * F.col("weight")).over(later), F.lit(0.0))
-    tails = weights.select(doc, "term", "weight", F.sqrt(squares).alias("after"))
-    return tails.filter(F.sqrt(F.col("after") ** 2 + F.col("weight") ** 2) >= F.lit(t - EPSILON))
+    tails = weights.select(doc, "term", "weight", "df", F.sqrt(squares).alias("after")).withColumn(
+        "tail", F.sqrt(F.col("after") ** 2 + F.col("weight") ** 2)
+    )
+    inside = F.col("tail") >= F.lit(t - EPSILON)
+    rest = F.coalesce(F.max(F.when(~inside, F.col("tail"))).over(whole), F.lit(0.0))
+    return tails.withColumn("rest", rest).filter(inside).drop("tail")
 
 
-def candidate_pairs(prefixes: DataFrame, t: float, doc: str = "po_source") -> DataFrame:
-    """Pairs with a prefix term from which on they can still reach cosine ``t``.
+def joined_postings(prefixes: DataFrame, t: float, doc: str = "po_source", block_docs: int = BLOCK_DOCS) -> DataFrame:
+    """``source1, source2, product, most_left`` for every prefix term that two documents share.
 
-    At the first term that two documents share, their cosine is at most the
-    product of its weights plus the product of the norms of all later terms.
-    Each joined row is tested against that bound before anything is grouped.
+    A term of more than ``block_docs`` documents has them dealt into blocks.  Rows
+    that show that their pair cannot reach ``t`` are left out.
     """
-    a = prefixes.select(
-        F.col(doc).alias("source1"), "term", F.col("weight").alias("w1"), F.col("after").alias("after1")
+    blocks = F.ceil(F.col("df") / F.lit(block_docs)).cast("int")
+    before = F.sqrt(F.greatest(1 - F.col("weight") ** 2 - F.col("after") ** 2, F.lit(0.0)))
+    dealt = prefixes.select(
+        F.col(doc).alias("source"), "term", "weight", "after", "rest", before.alias("before"),
+        F.pmod(F.xxhash64(doc), blocks).cast("int").alias("own"), blocks.alias("blocks"),
+    )
+    values = ("source", "weight", "after", "rest", "before")
+    low = dealt.select(
+        "term", F.col("own").alias("low"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("high"),
+        *(F.col(v).alias(f"{v}1") for v in values),
     )
-    b = prefixes.select(
-        F.col(doc).alias("source2"), "term", F.col("weight").alias("w2"), F.col("after").alias("after2")
+    high = dealt.select(
+        "term", F.explode(F.sequence(F.lit(0), "own")).alias("low"), F.col("own").alias("high"),
+        *(F.col(v).alias(f"{v}2") for v in values),
     )
-    reachable = F.col("w1") * F.col("w2") + F.col("after1") * F.col("after2") >= F.lit(t - EPSILON)
+    product, after, earlier = (F.col(f"{v}1") * F.col(f"{v}2") for v in ("weight", "after", "before"))
+    # Behind the last shared prefix term, one of the two documents has only its rest to share.
+    left = F.greatest(F.col("rest1") * F.col("after2"), F.col("after1") * F.col("rest2"))
+    # Within a block both orders of a pair meet, between two blocks only one.
+    once = (F.col("low") < F.col("high")) | (F.col("source1") < F.col("source2"))
     return (
-        a.join(b, "term")
-        .filter((F.col("source1") < F.col("source2")) & reachable)
-        .select("source1", "source2")
-        .distinct()
+        low.join(high, ["term", "low", "high"])
+        .filter(once & (earlier + product + after >= F.lit(t - EPSILON)))
+        .select(
+            F.least("source1", "source2").alias("source1"), F.greatest("source1", "source2").alias("source2"),
+            product.alias("product"), left.alias("most_left"),
+        )
     )
 
 
+def candidate_pairs(joined: DataFrame, t: float) -> DataFrame:
+    """Pairs whose shared prefix terms and all that can follow still reach cosine ``t``."""
+    most = F.sum("product") + F.min("most_left")
+    return joined.groupBy("source1", "source2").agg(most.alias("most")).filter(F.col("most") >= F.lit(t - EPSILON))
+
+
 def representative_pairs(
     weights: DataFrame, groups: DataFrame, t: float, doc: str = "po_source"
 ) -> DataFrame:
     """Pairs of distinct representative vectors whose cosine reaches ``t``."""
     reps = groups.filter(F.col(doc) == F.col("rep")).select(doc)
     rep_weights = weights.join(reps, doc, "left_semi")
-    candidates = candidate_pairs(prefix_postings(rep_weights, t, doc), t, doc)
-    scored = score_pairs(candidates, rep_weights, doc)
+    candidates = candidate_pairs(joined_postings(prefix_postings(rep_weights, t, doc), t, doc), t)
+    scored = shared_cosine(candidates, rep_weights, doc)
     return scored.filter(F.round("text_similarity", 9) >= F.lit(t))
 
 
@@ -398,7 +429,7 @@ def approx_duplicate_pairs(
         .distinct()
     )
     rep_weights = weights.join(reps, doc, "left_semi")
-    scored = score_pairs(candidates, rep_weights, doc).filter(
+    scored = shared_cosine(candidates, rep_weights, doc).filter(
         F.round("text_similarity", 9) >= F.lit(t)
     )
     return _expand(scored, groups, doc)

@@ -207,3 +207,13 @@ def test_a_long_chain_is_one_component(spark):
     loop = spark.createDataFrame([(5000, 5000), (7001, 7000), (7000, 7001)], "src long, dst long")
     got = {r.node: r.component for r in connected_components(edges.unionByName(loop)).collect()}
     assert got == {i: 0 for i in range(n + 1)} | {7000: 7000, 7001: 7000}
+
+
+def test_blocks_of_a_frequent_term_give_the_same_pairs(spark, odd):
+    _, _, weights = sim.corpus_weights(jobs.order_rows(spark, odd))
+    prefixes = sim.prefix_postings(weights, 0.8).checkpoint()
+    whole, dealt = (
+        {(r.source1, r.source2): r.most for r in sim.candidate_pairs(sim.joined_postings(prefixes, 0.8, block_docs=n), 0.8).collect()}
+        for n in (10**6, 3)
+    )
+    assert whole and whole == pytest.approx(dealt)
