@@ -15,7 +15,7 @@ SPACE = r"[\s\x1C-\x1F\x85\p{Z}]"
 # One standard item line: "<qty> units of <name> (Item Code: <code>)", in any
 # case; the name is any run without "(" and may span lines.
 ITEM_PATTERN = "(?i)" + f"{SPACE}+".join(
-    (r"([0-9]++)", "units", r"of", r"([^(]+)\(Item", r"Code:", r"([-0-9A-Z]+)\)")
+    (r"([0-9]++)", "units", r"of", r"([^(]+)\(Item", r"Code:", r"([A-Za-z0-9-]+)\)")
 )
 
 # Sentence boundaries for the fallback item reader: a newline, or the white
@@ -36,7 +36,7 @@ DELIVERY_CUES: tuple[str, ...] = ("delivery", "required", "expected")
 CUE_WINDOW = 20
 
 # The date shape inside a DATE mention: "<Month> <d or dd>[,] <yyyy>".
-DATE_SHAPE_PATTERN = r"((?i:[a-z]+) \d\d?,? \d{4})"
+DATE_SHAPE_PATTERN = r"([A-Za-z]+ \d{1,2},? \d{4})"
 
 # Closing phrases that precede a signer's name, in the order they are tried
 # as alternatives, and the pattern that reads the name after them.

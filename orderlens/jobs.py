@@ -16,7 +16,10 @@ from orderlens.operators import entities as ents
 from orderlens.operators import evaluation as ev
 from orderlens.operators import extraction as ex
 from orderlens.operators import listing as ls
+from orderlens.operators import intervals
 from orderlens.operators import products
+from orderlens.operators import recognizer
+from orderlens.operators import register
 from orderlens.operators import similarity as sim
 from orderlens.operators import summaries as sm
 from orderlens.plans import pipelines as pipes
@@ -51,6 +54,19 @@ def order_line_rows(spark: SparkSession, folder: str) -> DataFrame:
     return ex.order_lines(order_rows(spark, folder))
 
 
+def item_line_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Item lines with their listing columns, for jobs that need no other order field.
+
+    Items are read before repeated listing rows go, so texts are never shuffled.
+    """
+    texts = of.decoded(_files(spark, folder).filter(F.col("file_name").endswith(".txt")))
+    read = ex.order_items(texts).select("file_id", "folder", F.col("source").alias("po_source"), "line_items")
+    once = read.dropDuplicates(["file_id"])
+    return once.select("file_id", "folder", "po_source", F.posexplode("line_items").alias("at", "item")).select(
+        "file_id", "folder", "po_source", (F.col("at") + 1).cast("int").alias("line_pos"), "item.*"
+    )
+
+
 # --- sources -------------------------------------------------------------
 
 
@@ -105,13 +121,13 @@ def order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Units per item code, written as the item summary report."""
-    summary = sm.item_summary(order_line_rows(spark, folder))
+    summary = sm.item_summary(item_line_rows(spark, folder))
     path = output_folder(spark, "item_summary", out)
     return pipes.write_report(summary, path).orderBy("item_code")
 
 
 def item_demand_by_account(spark: SparkSession, folder: str) -> DataFrame:
-    return sm.item_demand_by_account(order_line_rows(spark, folder))
+    return sm.item_demand_by_account(item_line_rows(spark, folder))
 
 
 def delivery_schedule(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,8 +138,13 @@ def monthly_item_demand(spark: SparkSession, folder: str) -> DataFrame:
     return sm.monthly_item_demand(order_line_rows(spark, folder))
 
 
+def unusual_quantities(spark: SparkSession, folder: str, k: float = 3.0) -> DataFrame:
+    """Order lines to check before delivery: their quantity is unusual for the item."""
+    return sm.unusual_quantities(item_line_rows(spark, folder), k)
+
+
 def item_name_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return sm.item_name_variants(order_line_rows(spark, folder))
+    return sm.item_name_variants(item_line_rows(spark, folder))
 
 
 def customer_order_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +152,7 @@ def customer_order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return sm.approx_distinct_sources(order_line_rows(spark, folder))
+    return sm.approx_distinct_sources(item_line_rows(spark, folder))
 
 
 def delivery_lead_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +173,7 @@ def po_number_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_item_summary(spark: SparkSession, folder: str) -> DataFrame:
     docs = of.documents(_files(spark, folder))
     firsts = ls.first_copies(docs)
-    lines = order_line_rows(spark, folder).join(firsts, "file_id", "left_semi")
+    lines = item_line_rows(spark, folder).join(firsts, "file_id", "left_semi")
     return sm.item_summary(lines)
 
 
@@ -294,6 +315,11 @@ def metrics_by_model_version(spark: SparkSession, folder: str) -> DataFrame:
     return _scoring(spark, folder).metrics_by_model_version
 
 
+def metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """F1 of each model version and field, with the interval it may as well lie in."""
+    return _scoring(spark, folder).metric_intervals
+
+
 def document_results(spark: SparkSession, folder: str) -> DataFrame:
     return _scoring(spark, folder).document_results
 
@@ -394,6 +420,57 @@ def score_entity_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return ents.score_mentions(of.documents(_files(spark, folder)), _spans(spark, folder))
 
 
+def trained_entity_mentions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Mentions of all files by a recogniser trained on the outside model's.
+
+    Every fifth file plays no part in training; the scores on those are written to
+    ``scores``, the model to ``model`` and the mentions to ``mentions``.
+    """
+    path = output_folder(spark, "trained_entity_mentions", out)
+    docs, spans = of.documents(_files(spark, folder)).select("file_id", "text"), _spans(spark, folder)
+    held_out = F.col("file_id") % 5 == 0
+    recognizer.train(docs.filter(~held_out), spans.filter(~held_out)).save(spark, f"{path}/model")
+    mentions_with_model(spark, folder, f"{path}/model").write.mode("overwrite").parquet(f"{path}/mentions")
+    found = spark.read.parquet(f"{path}/mentions")
+    scores = ents.score_mentions(docs.filter(held_out), spans.filter(held_out), found=found.filter(held_out))
+    pipes.write_report(scores, f"{path}/scores")
+    return found
+
+
+def mentions_with_model(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    """Mentions of all files by a recogniser that was trained before and saved at ``model``."""
+    docs = of.documents(_files(spark, folder))
+    return recognizer.mentions(docs, recognizer.Model.load(spark, model))
+
+
+def check_orders_against_register(
+    spark: SparkSession,
+    folder: str,
+    customers: DataFrame | None = None,
+    products: DataFrame | None = None,
+    edits: int = 1,
+    out: str | None = None,
+) -> DataFrame:
+    """Customers, codes and item names that company data does not know, with suggestions.
+
+    ``customers`` (``customer``) and ``products`` (``item_code, item_name``) are the
+    company data; without them, labelled orders stand in.  Orders are written apart:
+    those with findings below ``review``, the others below ``sound``.
+    """
+    path = output_folder(spark, "check_orders_against_register", out)
+    labels = load_table(spark, folder, "po_labels")
+    orders = order_rows(spark, folder).select("file_id", "source", "customer", "line_items").checkpoint()
+    found = register.check_orders(
+        orders, register.customers_of(labels) if customers is None else customers,
+        register.products_of(labels) if products is None else products, edits,
+    )
+    found.write.mode("overwrite").parquet(f"{path}/findings")
+    found = spark.read.parquet(f"{path}/findings")
+    for name, how in (("review", "left_semi"), ("sound", "left_anti")):
+        orders.join(found, "file_id", how).write.mode("overwrite").parquet(f"{path}/{name}")
+    return found.select("file_id", "line_pos", "problem", "value", "suggestion")
+
+
 def similar_products(spark: SparkSession, folder: str, edits: int = 2) -> DataFrame:
     """Item names within a few edits of one another, over all order lines."""
     require_checkpoint_dir(spark)

@@ -343,9 +343,14 @@ def quality_grade(overall: DataFrame) -> DataFrame:
     return overall.select("f1", grade(F.col("f1")).alias("grade"))
 
 
+def scored_versions(aligned: DataFrame) -> DataFrame:
+    """``source, model_version`` of every document whose prediction was scored."""
+    return _present(aligned).select("source", "model_version")
+
+
 def metrics_by_model_version(aligned: DataFrame, obs: DataFrame) -> DataFrame:
     """Overall metrics per ``model_version`` of the predictions that were scored."""
-    versions = _present(aligned).select("source", "model_version")
+    versions = scored_versions(aligned)
     tagged = obs.join(versions, "source")
     counts = tagged.groupBy("model_version").agg(*_pooled_counts(tagged))
     return counts.select(

@@ -37,6 +37,24 @@ def item_summary(lines: DataFrame, source: str = "po_source") -> DataFrame:
     )
 
 
+def unusual_quantities(lines: DataFrame, k: float = 3.0, key: str = "file_id") -> DataFrame:
+    """Order lines whose quantity is far outside what is usual for their item code.
+
+    Usual is from ``k`` quartile distances below the lower quartile to as many above
+    the upper one, over all lines of the code.  Quartiles are exact: equal quantities
+    are counted together, so a frequent code costs no more than its distinct quantities.
+    """
+    quartiles = lines.groupBy("item_code").agg(
+        F.percentile("quantity", F.array(F.lit(0.25), F.lit(0.75))).alias("q")
+    )
+    reach = k * (F.col("q")[1] - F.col("q")[0])
+    limits = quartiles.select("item_code", (F.col("q")[0] - reach).alias("lower"), (F.col("q")[1] + reach).alias("upper"))
+    outside = (F.col("quantity") < F.col("lower")) | (F.col("quantity") > F.col("upper"))
+    return lines.join(limits, "item_code").filter(outside).select(
+        key, "line_pos", "item_code", "quantity", "lower", "upper"
+    )
+
+
 def item_demand_by_account(lines: DataFrame) -> DataFrame:
     """Per (folder, item_code): total quantity, line count, distinct files."""
     return lines.groupBy("folder", "item_code").agg(

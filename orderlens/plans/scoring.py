@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators import evaluation as ev
+from orderlens.operators import intervals
 from orderlens.sources.truth import read_truth
 
 
@@ -92,6 +93,10 @@ class Scoring:
     def metrics_by_model_version(self) -> DataFrame:
         return ev.metrics_by_model_version(self.aligned, self.observations)
 
+    @cached_property
+    def metric_intervals(self) -> DataFrame:
+        return intervals.metric_intervals(ev.scored_versions(self.aligned), self.observations)
+
     @cached_property
     def document_details(self) -> DataFrame:
         return ev.document_details(self.aligned)
