@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import decode_utf8
+from orderlens.operators import changes
 from orderlens.operators import entities as ents
 from orderlens.operators import evaluation as ev
 from orderlens.operators import extraction as ex
@@ -415,6 +416,13 @@ def multi_factor_duplicates(spark: SparkSession, folder: str, t: float = 0.8) ->
     return sim.multi_factor_duplicates(similarity_join(spark, folder, t), order_rows(spark, folder))
 
 
+def order_changes(spark: SparkSession, folder: str, t: float = 0.8) -> DataFrame:
+    """Changed units and delivery dates between similar orders, dates read by rule."""
+    docs = of.documents(_files(spark, folder))
+    orders = ex.orders(docs.withColumn("mentions", ents.rule_mentions(F.col("text"))))
+    return changes.order_changes(similarity_join(spark, folder, t), orders)
+
+
 def score_entity_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """How far rule-based mentions find what the entity model found."""
     return ents.score_mentions(of.documents(_files(spark, folder)), _spans(spark, folder))
