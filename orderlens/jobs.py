@@ -518,6 +518,13 @@ def process_record_orders(spark: SparkSession, folder: str, out: str | None = No
     )
 
 
+def order_book(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every real order once, over files and loose records, with its repeats written apart."""
+    return pipes.write_order_book(
+        _files(spark, folder), load_table(spark, folder, "po_records"), output_folder(spark, "order_book", out)
+    )
+
+
 def write_evaluation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     return pipes.write_evaluation(_scoring(spark, folder), output_folder(spark, "write_evaluation", out))
 

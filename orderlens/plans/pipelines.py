@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from orderlens.operators import entities as ents
 from orderlens.operators import evaluation as ev
 from orderlens.operators import extraction as ex
+from orderlens.operators import order_book as ob
 from orderlens.operators import similarity as sim
 from orderlens.operators import summaries as sm
 from orderlens.plans.scoring import Scoring, document_sources
 from orderlens.sources import order_files as of
 from orderlens.sources.records import normalize_records
 from orderlens.sources.truth import read_truth
+from orderlens.sources.versions import new_version
 
 REPORTS = ("orders", "duplicates", "item_summary")
 
@@ -162,6 +164,33 @@ def process_record_orders(records: DataFrame, out: str, index: str = "rec_index"
     )
 
 
+def write_order_book(files: DataFrame, records: DataFrame, out: str, threshold: float = 0.8) -> DataFrame:
+    """Merge order files and loose records into a book in which each real order stands once.
+
+    Writes a new version below ``out`` with the ``book``, the ``repeats`` of its orders and the
+    ``item_totals`` over it; readers find it by ``latest_version``.  Dates come from
+    rule-based mentions.  Returns the book.
+    """
+    spark = files.sparkSession
+    loose = normalize_records(records, keep=["submitted_at"]).withColumnRenamed("document_content", "text")
+    read = [
+        ob.sent_documents(ex.orders(docs.withColumn("mentions", ents.rule_mentions(F.col("text"))), key), channel, key, at)
+        for docs, channel, key, at in (
+            (of.documents(files), "file", "file_id", "modified_at"), (loose, "record", "rec_index", "submitted_at"),
+        )
+    ]
+    with new_version(spark, out) as folder:
+        read[0].unionByName(read[1]).write.parquet(f"{folder}/documents")
+        documents = spark.read.parquet(f"{folder}/documents")
+        keys = ob.same_orders(documents, threshold)
+        ob.order_book(documents, keys).write.parquet(f"{folder}/book")
+        book = spark.read.parquet(f"{folder}/book")
+        ob.repeats(book, keys).write.parquet(f"{folder}/repeats")
+        lines = book.select(F.concat_ws(":", "channel", "doc_id").alias("po_source"), F.inline("line_items"))
+        sm.item_summary(lines).write.parquet(f"{folder}/item_totals")
+    return book.select("channel", "doc_id", "files", "records", "delivery_date", "line_items")
+
+
 def run_counts(
     files: DataFrame, spans: DataFrame | None, labels: DataFrame, threshold: float = 0.8
 ) -> DataFrame:
