@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import entities as ents
 from orderlens.operators import evaluation as ev
 from orderlens.operators import extraction as ex
+from orderlens.operators import layouts
 from orderlens.operators import order_book as ob
 from orderlens.operators import similarity as sim
 from orderlens.operators import summaries as sm
@@ -191,6 +192,16 @@ def write_order_book(files: DataFrame, records: DataFrame, out: str, threshold:
     return book.select("channel", "doc_id", "files", "records", "delivery_date", "line_items")
 
 
+def read_unknown_layouts(docs: DataFrame, labels: DataFrame, out: str) -> DataFrame:
+    """Learn from labels how ``docs`` (``file_id, source, text``) write their items, and read them all.
+
+    The learned layouts are written to ``<out>/layouts``, for review, and for
+    ``layouts.read_items`` to read later documents by them.
+    """
+    learned = write_report(layouts.learn_layouts(docs, labels), f"{out}/layouts")
+    return layouts.read_items(docs, learned)
+
+
 def run_counts(
     files: DataFrame, spans: DataFrame | None, labels: DataFrame, threshold: float = 0.8
 ) -> DataFrame:

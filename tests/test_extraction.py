@@ -36,3 +36,17 @@ def test_order_lines_drop_orders_without_items(spark, odd):
     n_items = sum(len(r.line_items) for r in orders.select("line_items").collect())
     assert lines.count() == n_items
     assert lines.filter("line_pos < 1").count() == 0
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf001"])
+def test_item_readers_and_signatures(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    docs = brute.documents(pd.read_parquet(os.path.join(folder, "po_files.parquet")))
+    mentions = brute.mentions_by_file(pd.read_parquet(os.path.join(folder, "entity_spans.parquet")))
+    standard = {key: brute.primary_items(d["text"]) for key, d in docs.items()}
+    others = {key: [] if standard[key] else brute.fallback_items(d["text"]) for key, d in docs.items()}
+    for job, want in ((jobs.line_items, standard), (jobs.fallback_line_items, others)):
+        got = {(r.file_id, r.line_pos): (r.quantity, r.item_name, r.item_code) for r in job(spark, folder).collect()}
+        assert got == {(key, n): item for key, items in want.items() for n, item in enumerate(items, 1)}
+    signed = {r.file_id: r.signature for r in jobs.signature_names(spark, folder).collect()}
+    assert signed == {key: brute.signature(d["text"], mentions.get(key, ())) for key, d in docs.items()}

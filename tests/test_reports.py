@@ -7,8 +7,16 @@ import json
 import os
 import tempfile
 
+import pandas as pd
+import pyarrow.parquet as pq
+from pyspark.sql.types import StringType, StructField, StructType
+
+import brute
+from compare import duckdb_rows, spark_rows
 from orderlens import jobs
 from orderlens.operators import extraction as ex
+from orderlens.operators.evaluation import OVERALL_METRICS_SQL
+from orderlens.schemas import TRUTH
 
 
 def _multiset(rows):
@@ -81,7 +89,17 @@ def test_evaluation_run_extracts_and_grades(spark, odd):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     row = jobs.evaluate_extraction_run(spark, odd, out=out).first()
     assert row.documents_evaluated == jobs.labelled_documents(spark, odd).count()
-    assert 0.0 <= row.f1 <= 1.0
+    # The reference SQL scores orders that were read in plain Python.
+    scored = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files, spans = (pd.read_parquet(os.path.join(odd, f"{t}.parquet")) for t in ("po_files", "entity_spans"))
+    predicted = {o["source"]: o for _, o in sorted(brute.orders(files, spans).items())}
+    rows = [(s, o["po_number"], o["customer"], o["delivery_date"], o["line_items"], "rules") for s, o in predicted.items()]
+    predictions = spark.createDataFrame(rows, StructType([*TRUTH, StructField("model_version", StringType())]))
+    pq.write_table(predictions.toArrow(), f"{scored}/po_predictions.parquet")
+    for table in ("po_files", "po_labels"):
+        os.symlink(os.path.join(odd, f"{table}.parquet"), f"{scored}/{table}.parquet")
+    metrics = spark_rows(spark.createDataFrame([row]).select("tp", "fp", "fn", "accuracy", "precision", "recall", "f1"))
+    assert metrics == duckdb_rows(OVERALL_METRICS_SQL, scored)
     expected_grade = (
         "Excellent" if row.f1 > 0.9 else "Good" if row.f1 > 0.8
         else "Moderate" if row.f1 > 0.6 else "Needs improvement"
