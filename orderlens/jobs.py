@@ -292,6 +292,11 @@ def item_matches(spark: SparkSession, folder: str) -> DataFrame:
     return _scoring(spark, folder).item_matches
 
 
+def fair_item_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """True and predicted items matched one to one, so that repeated codes cost nothing."""
+    return _scoring(spark, folder).fair_item_matches
+
+
 def extra_items(spark: SparkSession, folder: str) -> DataFrame:
     return _scoring(spark, folder).extra_items
 

@@ -164,7 +164,7 @@ def truth_items(aligned: DataFrame) -> DataFrame:
     )
 
 
-def _contains_either(a: Column, b: Column) -> Column:
+def contains_either(a: Column, b: Column) -> Column:
     la = F.lower(F.coalesce(a, F.lit("")))
     lb = F.lower(F.coalesce(b, F.lit("")))
     return la.contains(lb) | lb.contains(la)
@@ -191,7 +191,7 @@ def item_match_details(aligned: DataFrame) -> DataFrame:
     joined = truth.join(last, cond, "left")
     found = F.coalesce(F.col("found"), F.lit(False))
     quantity_ok = found & F.col("quantity").eqNullSafe(F.col("m_quantity"))
-    name_ok = found & _contains_either(F.col("item_name"), F.col("m_name"))
+    name_ok = found & contains_either(F.col("item_name"), F.col("m_name"))
     return joined.select(
         "source",
         "truth_pos",
@@ -440,7 +440,7 @@ def _judged_items(truth: Column, predicted: Column) -> Column:
             m["expected"]["item_code"].alias("item_code"),
             found.alias("found"),
             (found & m["expected"]["quantity"].eqNullSafe(m["got"]["quantity"])).alias("correct_quantity"),
-            (found & _contains_either(m["expected"]["item_name"], m["got"]["item_name"])).alias("correct_name"),
+            (found & contains_either(m["expected"]["item_name"], m["got"]["item_name"])).alias("correct_name"),
             m["expected"]["quantity"].alias("expected_quantity"),
             m["got"]["quantity"].alias("extracted_quantity"),
             m["expected"]["item_name"].alias("expected_name"),

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators import assignment
 from orderlens.operators import evaluation as ev
 from orderlens.operators import intervals
 from orderlens.sources.truth import read_truth
@@ -61,6 +62,10 @@ class Scoring:
     def item_matches(self) -> DataFrame:
         return ev.item_matches(self.aligned)
 
+    @cached_property
+    def fair_item_matches(self) -> DataFrame:
+        return assignment.fair_item_matches(self.aligned)
+
     @cached_property
     def extra_items(self) -> DataFrame:
         return ev.extra_items(self.aligned)
