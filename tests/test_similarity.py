@@ -217,3 +217,14 @@ def test_blocks_of_a_frequent_term_give_the_same_pairs(spark, odd):
         for n in (10**6, 3)
     )
     assert whole and whole == pytest.approx(dealt)
+
+
+def test_only_near_documents_leave_the_terms_they_share(spark):
+    # 60 texts share a rare enough word, but only the last two are alike.
+    texts = [(f"d{i:02}", f"valve a{i}b{i} c{i}d{i}") for i in range(60)] + [("e1", "valve gasket seal"), ("e2", "seal gasket valve valve")]
+    corpus = spark.createDataFrame(texts, "po_source string, raw_text string")
+    counts = sim.term_counts(corpus)
+    weights = sim.tfidf_weights(counts, sim.term_idf(counts, corpus))
+    # At this threshold the shared word is in every prefix.
+    joined = sim.joined_postings(sim.prefix_postings(weights, 0.1), 0.9, block_docs=7).collect()
+    assert {(r.source1, r.source2) for r in joined} == {("e1", "e2")}
