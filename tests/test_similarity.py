@@ -228,3 +228,25 @@ def test_only_near_documents_leave_the_terms_they_share(spark):
     # At this threshold the shared word is in every prefix.
     joined = sim.joined_postings(sim.prefix_postings(weights, 0.1), 0.9, block_docs=7).collect()
     assert {(r.source1, r.source2) for r in joined} == {("e1", "e2")}
+
+
+def test_long_documents_travel_once_and_lose_no_pair(spark, monkeypatch):
+    # Made-up orders: long ones from one catalogue, a short one that is near them, and short ones that are not.
+    monkeypatch.setattr(sim, "LONG_TERMS", 40)
+    monkeypatch.setattr(sim, "LONG_BLOCK_DOCS", 3)
+    long = [(f"long{i}", " ".join(f"units{'' if k % 3 else i % 4} code{(k * (i + 1)) % 97} item" for k in range(90))) for i in range(8)]
+    short = [("near", "units item " * 30 + "code1"), ("far1", "valve seal code2"), ("far2", "seal valve code2")]
+    corpus = spark.createDataFrame(long + short, "po_source string, raw_text string")
+    counts = sim.term_counts(corpus)
+    weights = sim.tfidf_weights(counts, sim.term_idf(counts, corpus)).persist()
+    vectors = {}
+    for r in weights.collect():
+        vectors.setdefault(r.po_source, {})[r.term] = r.weight
+    want = _all_pairs(vectors, 0.8)
+    got = {(r.source1, r.source2): r.text_similarity for r in sim.similarity_join(counts, weights).collect()}
+    assert got == pytest.approx(want, abs=1e-12)
+    assert ("far1", "far2") in got and any("near" in pair for pair in got)
+    found = {r[0] for r in sim.long_documents(weights).collect()}
+    assert found == {name for name, _ in long}
+    met = sim.near_long_documents(weights, sim.long_documents(weights), 0.8)
+    assert {r[0] for r in met.collect()} == found | {"near"}
