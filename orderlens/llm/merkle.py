@@ -32,8 +32,8 @@ PARTS_PER_TASK = 4
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 
-def _hash(data: bytes) -> str:
-    return f"{xxhash.xxh32_intdigest(data):08x}"
+# Called for every piece of every text: the library writes the eight hex digits itself.
+_hash = xxhash.xxh32_hexdigest
 
 
 def pieces(data: bytes) -> list[bytes]:
