@@ -250,3 +250,11 @@ def test_long_documents_travel_once_and_lose_no_pair(spark, monkeypatch):
     assert found == {name for name, _ in long}
     met = sim.near_long_documents(weights, sim.long_documents(weights), 0.8)
     assert {r[0] for r in met.collect()} == found | {"near"}
+
+
+def test_terms_are_counted_within_each_document(spark, capsys):
+    corpus = spark.createDataFrame([("a", "nut bolt Nut the"), ("b", ""), ("c", None)], "po_source string, raw_text string")
+    counts = sim.term_counts(corpus)
+    assert {tuple(r) for r in counts.collect()} == {("a", "nut", 2), ("a", "bolt", 1)}
+    counts.explain()
+    assert "Aggregate" not in capsys.readouterr().out
