@@ -43,3 +43,10 @@ def test_facts_of_similar_orders(spark):
         ("c", "d"): (False, False, False, True, 1),
         ("a", "c"): (False, False, False, False, 0),
     }
+
+
+def test_pairs_carry_no_item_lists(spark, capsys):
+    pairs = spark.createDataFrame([("a", "b", 0.9)], "source1 string, source2 string, text_similarity double")
+    multi_factor_duplicates(pairs, orders(spark)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("md5(") >= 2  # one for each side of a pair
