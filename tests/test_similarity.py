@@ -258,3 +258,9 @@ def test_terms_are_counted_within_each_document(spark, capsys):
     assert {tuple(r) for r in counts.collect()} == {("a", "nut", 2), ("a", "bolt", 1)}
     counts.explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_only_documents_of_a_shared_number_are_weighted(spark):
+    names = ["PO_1.txt", "x_PO_1.txt", "PO_01.txt", "scan.txt", "scan2.txt"]
+    corpus = spark.createDataFrame([(n, "text") for n in names], "po_source string, raw_text string")
+    assert {r.po_source for r in sim.same_number_documents(corpus).collect()} == {"PO_1.txt", "x_PO_1.txt"}
