@@ -5,7 +5,9 @@ from __future__ import annotations
 import glob
 import json
 import os
+import random
 import tempfile
+from itertools import combinations
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -16,6 +18,8 @@ from compare import duckdb_rows, spark_rows
 from orderlens import jobs
 from orderlens.operators import extraction as ex
 from orderlens.operators.evaluation import OVERALL_METRICS_SQL
+from orderlens.operators.similarity import duplicate_report
+from orderlens.plans.pipelines import write_duplicates
 from orderlens.schemas import TRUTH
 
 
@@ -106,3 +110,22 @@ def test_evaluation_run_extracts_and_grades(spark, odd):
     )
     assert row.grade == expected_grade
     assert spark.read.json(os.path.join(out, "summary")).first().extraction is not None
+
+
+def test_duplicates_of_long_orders_take_little_room(spark, tmp_path):
+    # Made-up texts of random digits, which hardly compress by themselves.
+    digits = random.Random(7)
+    texts = {f"PO_{i}.txt": f"order {i} " + f"{digits.getrandbits(60_000):x}" for i in range(40)}
+    pairs = {(a, b): 1 - i / 1000 for i, (a, b) in enumerate(combinations(sorted(texts), 2))}
+    corpus = spark.createDataFrame(list(texts.items()), "po_source string, raw_text string")
+    scored = spark.createDataFrame([(*k, s) for k, s in pairs.items()], "source1 string, source2 string, text_similarity double")
+    report = write_duplicates(scored, corpus, str(tmp_path))
+    rows = report.collect()
+    assert {(r.po1.source, r.po2.source): r.text_similarity for r in rows} == pairs
+    assert all(po.raw_text == texts[po.source] for r in rows for po in (r.po1, r.po2))
+    # Each text is in 39 pairs.
+    assert sum(f.stat().st_size for f in tmp_path.iterdir()) < 10 * sum(map(len, texts.values()))
+
+    ordered = duplicate_report(scored, corpus).collect()
+    assert [(r.source1, r.source2) for r in ordered] == list(pairs)
+    assert all((r.raw_text1, r.raw_text2) == (texts[r.source1], texts[r.source2]) for r in ordered)
