@@ -2,6 +2,10 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
+from orderlens.operators import extraction
+from orderlens.operators.entities import rule_mentions
 from orderlens.operators.similarity import multi_factor_duplicates
 from orderlens.operators.summaries import customer_demand_by_month
 from orderlens.schemas import LINE_ITEMS
@@ -33,6 +37,12 @@ def test_customer_demand_by_month(spark):
     }
 
 
+def test_monthly_demand_reads_each_date_once(spark):
+    docs = spark.createDataFrame([(1, "a", "2 units of Lamp (Item Code: A-1)")], "file_id long, source string, text string")
+    demand = customer_demand_by_month(extraction.orders(docs.withColumn("mentions", rule_mentions(F.col("text")))))
+    assert demand._jdf.queryExecution().optimizedPlan().toString().count("MMMM d yyyy") == 1
+
+
 def test_facts_of_similar_orders(spark):
     pairs = spark.createDataFrame(
         [("a", "b", 0.9), ("c", "d", 1.0), ("a", "c", 0.8)], "source1 string, source2 string, text_similarity double"
